@@ -10,7 +10,7 @@ from promolake.functions.codes import keyed_digits, platform_prefix, timed_id
 from promolake.functions.locations import location_prefix
 from promolake.functions.mobiles import gateway_mobile, local_mobile, mobile_form_valid
 from promolake.functions.numbers import epoch_millis
-from promolake.operators.ranking import with_rank_within
+from promolake.operators.ranking import with_rank_in_small_groups
 
 DEFAULT_BASE_URL = "https://offers.example-promo.test/"
 DEFAULT_CODE_SEED = "promolake-default-seed"
@@ -69,7 +69,8 @@ def mint_codes(requests: DataFrame, seed: str = DEFAULT_CODE_SEED,
     base = requests.select(
         "request_id", platform_prefix(platform).alias("prefix"),
         epoch_millis("ts").alias("__ms"))
-    ranked = with_rank_within(base, ["prefix", "__ms"], [F.col("request_id").asc()], name="__n")
+    # One group is one prefix within one millisecond: small by construction.
+    ranked = with_rank_in_small_groups(base, ["prefix", "__ms"], [F.col("request_id").asc()], name="__n")
     return ranked.select(
         "request_id", "prefix",
         timed_id(F.concat(F.col("prefix"), F.lit("CLM")), F.col("__ms"), F.col("__n")).alias("claim_id"),

@@ -9,6 +9,7 @@ row per shuffle partition, so it is always small enough to broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +20,14 @@ _FIRST = "__first"
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  cut_lineage: bool = True) -> DataFrame:
+                  cut_lineage: bool = False) -> DataFrame:
     """Add a 1..n position following ``order``, which must be a total order.
 
-    The sorted, tagged rows are checkpointed (reliable checkpoint in the
-    session's checkpoint folder) so the row counts and the rows themselves come
-    from one fixed partitioning, and a lost executor re-reads the checkpoint
-    instead of re-sorting.
+    The sorted, tagged rows are persisted so the per-partition counts and the
+    rows come from one partitioning. The plan is deterministic (the order is
+    total and range bounds are sampled with fixed seeds), so a partition lost
+    with an executor is recomputed identically. ``cut_lineage`` checkpoints
+    to the session's checkpoint folder instead, for very long lineages.
     """
     cols = df.columns
     tagged = (df.orderBy(*order)
@@ -33,6 +35,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                       F.monotonically_increasing_id().alias(_MID)))
     if cut_lineage:
         tagged = tagged.checkpoint(eager=True)
+    else:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
@@ -89,3 +93,14 @@ def max_value(df: DataFrame, col: str, default: int = 0) -> int:
     """One scalar aggregate (e.g. the highest id before an append)."""
     value = df.agg(F.max(col)).first()[0]
     return default if value is None else int(value)
+
+
+def with_rank_in_small_groups(df: DataFrame, keys: list[str], order: list[Column],
+                              name: str = "rank") -> DataFrame:
+    """Per-group rank by a window, for keys whose groups are small by construction.
+
+    Meant for keys such as (prefix, millisecond) whose group size is bounded
+    by how many rows can share one instant, never by table size.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w))

@@ -258,3 +258,41 @@ def effective_permissions(spark, path):
 def mint_claim_codes(spark, path):
     reqs = distinct_requests(_t(spark, path, "claim_requests"))
     return columns.mint_codes(reqs, columns.code_seed(spark))
+
+
+# ---------------------------------------------------------------- claims
+
+def resolve_claim_campaigns(spark, path):
+    from promolake.operators.claims import resolve_campaigns
+    reqs = distinct_requests(_t(spark, path, "claim_requests"))
+    return resolve_campaigns(reqs.select("request_id", "ts", "campaign_id"),
+                             _t(spark, path, "campaigns")).select(
+        "request_id", "resolved_campaign_id", "fell_back")
+
+
+def _claims(spark, path):
+    from promolake.operators.claims import claim_vouchers as run_claims
+    return run_claims(_t(spark, path, "claim_requests"), _t(spark, path, "campaigns"),
+                      _t(spark, path, "vouchers"), seed=columns.code_seed(spark))
+
+
+def claim_vouchers(spark, path):
+    return _claims(spark, path).outcomes
+
+
+def claim_outcomes_daily(spark, path):
+    from promolake.operators.claims import claim_outcomes_daily as daily
+    return daily(_claims(spark, path).outcomes, _t(spark, path, "claim_requests"))
+
+
+# ---------------------------------------------------------------- redemptions
+
+def _redemptions(spark, path):
+    from promolake.operators.redemptions import redeem_vouchers as run_redeem
+    return run_redeem(_t(spark, path, "redemption_requests"), _t(spark, path, "shops"),
+                      _t(spark, path, "vouchers"), _t(spark, path, "redemptions"),
+                      seed=columns.code_seed(spark))
+
+
+def redeem_vouchers(spark, path):
+    return _redemptions(spark, path).outcomes
