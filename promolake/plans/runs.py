@@ -296,3 +296,36 @@ def _redemptions(spark, path):
 
 def redeem_vouchers(spark, path):
     return _redemptions(spark, path).outcomes
+
+
+# ---------------------------------------------------------------- campaign administration
+
+def create_campaigns(spark, path):
+    from promolake.operators.campaign_admin import create_campaigns as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns")).outcomes
+
+
+def patch_campaigns(spark, path):
+    from promolake.operators.campaign_admin import patch_campaigns as run
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns")).campaigns
+    return out.select("id", "campaign_id", "campaign_name", "status", "end_date", "description",
+                      "voucher_limit", "budget", "updated_at")
+
+
+def expire_campaigns(spark, path):
+    from promolake.operators.campaign_admin import expire_campaigns as run
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns"),
+              _t(spark, path, "vouchers")).vouchers
+    return out.select("id", "claim_status", "expiry_status")
+
+
+def auto_expire_campaigns(spark, path):
+    from promolake.operators.campaign_admin import auto_expire
+    out = auto_expire(_t(spark, path, "campaigns"), _t(spark, path, "vouchers")).vouchers
+    return out.select("id", "claim_status", "expiry_status")
+
+
+def delete_campaigns(spark, path):
+    from promolake.operators.campaign_admin import delete_campaigns as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "campaigns"),
+               _t(spark, path, "vouchers"), _t(spark, path, "redemptions")).outcomes
