@@ -18,7 +18,9 @@ from promolake.operators.ranking import max_value, with_position
 from promolake.operators.requests import (blank, body_field, body_has_key, body_is_object,
                                           route_requests)
 
-SEQ = F.struct(F.col("ts"), F.col("request_id"))
+def seq() -> Column:
+    """Request order: (ts, request_id)."""
+    return F.struct(F.col("ts"), F.col("request_id"))
 
 # Body fields of a campaign and their column types.
 CAMPAIGN_TEXT_FIELDS = ["description", "objective", "target_audience", "voucher_value", "banner_url"]
@@ -45,7 +47,7 @@ def actor_roles(requests: DataFrame, staff: DataFrame) -> DataFrame:
 def first_per_key(df: DataFrame, key: str, eligible: Column, name: str = "__first") -> DataFrame:
     """Add the smallest (ts, request_id) among eligible rows of the same key."""
     firsts = (df.filter(eligible).groupBy(F.col(key).alias("__fk"))
-              .agg(F.min(SEQ).alias(name)))
+              .agg(F.min(seq()).alias(name)))
     return df.join(firsts, F.col(key).eqNullSafe(F.col("__fk")), "left").drop("__fk")
 
 
@@ -79,7 +81,7 @@ def create_campaigns(api_requests: DataFrame, campaigns: DataFrame) -> CreateCam
     open_ = ~F.col("__missing") & F.col("__stored").isNull()
     reqs = first_per_key(reqs, "campaign_id", open_)
     outcome = (F.when(F.col("__missing"), F.lit("missing_fields"))
-               .when(F.col("__stored").isNotNull() | (SEQ != F.col("__first")), F.lit("duplicate_id"))
+               .when(F.col("__stored").isNotNull() | (seq() != F.col("__first")), F.lit("duplicate_id"))
                .otherwise(F.lit("created")))
     reqs = reqs.withColumn("outcome", outcome)
     outcomes = reqs.select("request_id", "outcome", "campaign_id")
@@ -131,7 +133,7 @@ def patch_campaigns(api_requests: DataFrame, campaigns: DataFrame) -> PatchResul
     outcomes = reqs.select("request_id", F.when(F.col("__known").isNotNull(), F.lit("updated"))
                            .otherwise(F.lit("not_found")).alias("outcome"))
     matched = reqs.filter(F.col("__known").isNotNull())
-    aggs = [F.max(SEQ).alias("__last")]
+    aggs = [F.max(seq()).alias("__last")]
     for f in PATCH_REQUIRED:
         sets = ~blank(body_field(f))
         aggs.append(F.max(F.when(sets, F.struct(F.col("ts"), F.col("request_id"),
@@ -242,7 +244,7 @@ def delete_campaigns(api_requests: DataFrame, staff: DataFrame, campaigns: DataF
     allowed = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
     reqs = first_per_key(reqs, "target", allowed & F.col("__known").isNotNull())
     outcome = (F.when(~allowed, F.lit("forbidden"))
-               .when(F.col("__known").isNull() | (SEQ != F.col("__first")), F.lit("not_found"))
+               .when(F.col("__known").isNull() | (seq() != F.col("__first")), F.lit("not_found"))
                .otherwise(F.lit("deleted")))
     reqs = reqs.withColumn("outcome", outcome)
     deleted = reqs.filter(F.col("outcome") == "deleted").select(F.col("target").alias("campaign_id"))

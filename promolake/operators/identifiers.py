@@ -8,7 +8,10 @@ over many tasks.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,13 +21,18 @@ from promolake.functions.codes import padded_number
 from promolake.functions.locations import location_prefix
 from promolake.operators.ranking import with_rank_within
 
-_ORDER = [F.col("ts").asc(), F.col("request_id").asc()]
+def _order():
+    return [F.col("ts").asc(), F.col("request_id").asc()]
+
+# The per-family allocator runs in Python workers; ship it by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _continue_numbering(requests: DataFrame, existing: DataFrame, head: str) -> DataFrame:
     """``requests(request_id, ts, __prefix)`` + ``existing(__prefix, __num)`` → next numbers."""
     top = existing.groupBy("__prefix").agg(F.max("__num").alias("__top"))
-    ranked = with_rank_within(requests, ["__prefix"], _ORDER, name="__rank")
+    ranked = with_rank_within(requests, ["__prefix"], _order(), name="__rank")
     j = ranked.join(top, "__prefix", "left")
     n = F.coalesce(F.col("__top"), F.lit(0).cast("decimal(38,0)")) + F.col("__rank")
     return j.select("request_id", F.concat(F.lit(head), F.col("__prefix"), padded_number(n))

@@ -115,3 +115,171 @@ QUERIES = {
     "create_campaigns": CREATE_CAMPAIGNS_SQL,
     "patch_campaigns": PATCH_CAMPAIGNS_SQL,
 }
+
+
+# ---------------------------------------------------------------- identifiers, shops and staff
+
+def _known_codes_map() -> str:
+    from promolake.functions.locations import KNOWN_PLACE_CODES
+    pairs = ", ".join(f"'{k}': '{v}'" for k, v in KNOWN_PLACE_CODES.items())
+    return "MAP {" + pairs + "}"
+
+
+def place_code_sql(x: str) -> str:
+    return (f"coalesce({_known_codes_map()}[{x}], "
+            f"upper(substr(regexp_replace({x}, '[^A-Za-z]', '', 'g'), 1, 3)))")
+
+
+def location_prefix_sql(p: str, r: str) -> str:
+    return (f"CASE WHEN coalesce({p}, '') = '' OR coalesce({r}, '') = '' THEN 'GEN-GEN' "
+            f"ELSE {place_code_sql(p)} || '-' || {place_code_sql(r)} END")
+
+
+_SHOP_FIELDS = ["shop_name", "owner_mobile", "nic_number", "province", "region"]
+
+ASSIGN_SHOP_IDS_SQL = f"""
+WITH r AS ({route_sql('shops.create')}),
+b AS (SELECT request_id, ts,
+             {', '.join(f"json_extract_string(j, '$.{f}') AS {f}" for f in _SHOP_FIELDS)}
+      FROM r),
+reg AS (SELECT request_id, ts, {location_prefix_sql('province', 'region')} || '-' AS prefix FROM b
+        WHERE coalesce(shop_name, '') <> '' AND coalesce(owner_mobile, '') <> ''
+          AND coalesce(nic_number, '') <> ''),
+top AS (SELECT regexp_extract(shop_id, '^SHP-(.*-)([0-9]+)$', 1) AS prefix,
+               max(TRY_CAST(regexp_extract(shop_id, '^SHP-(.*-)([0-9]+)$', 2) AS DECIMAL(38, 0))) AS n
+        FROM shops WHERE regexp_matches(shop_id, '^SHP-(.*-)([0-9]+)$') GROUP BY 1)
+SELECT reg.request_id,
+       'SHP-' || reg.prefix || printf('%06d', CAST(coalesce(top.n, 0) + row_number() OVER (
+           PARTITION BY reg.prefix ORDER BY reg.ts, reg.request_id) AS BIGINT)) AS shop_id
+FROM reg LEFT JOIN top ON top.prefix = reg.prefix
+"""
+
+
+def _role_prefix_case(role: str) -> str:
+    from promolake.functions.roles import ROLE_PREFIXES
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ROLE_PREFIXES.items())
+    return f"CASE {role} {whens} END"
+
+
+def _current_roles() -> str:
+    from promolake.functions.roles import STAFF_ROLES
+    return ", ".join(f"'{r}'" for r in STAFF_ROLES)
+
+
+ASSIGN_EMPLOYEE_IDS_SQL = f"""
+WITH r AS ({route_sql('users.create')}),
+b AS (SELECT request_id, ts, json_extract_string(j, '$.role') AS role,
+             json_extract_string(j, '$.province') AS province,
+             json_extract_string(j, '$.region') AS region
+      FROM r),
+reg AS (SELECT request_id, ts,
+               CASE WHEN role = 'sales_distributor'
+                    THEN 'SD-' || {location_prefix_sql('province', 'region')} || '-'
+                    ELSE {_role_prefix_case('role')} END AS prefix
+        FROM b WHERE role IN ({_current_roles()})),
+top AS (SELECT regexp_extract(employee_id, '^(.*-)([0-9]+)$', 1) AS prefix,
+               max(TRY_CAST(regexp_extract(employee_id, '^(.*-)([0-9]+)$', 2) AS DECIMAL(38, 0))) AS n
+        FROM staff WHERE regexp_matches(employee_id, '^(.*-)([0-9]+)$') GROUP BY 1)
+SELECT reg.request_id,
+       reg.prefix || printf('%06d', CAST(coalesce(top.n, 0) + row_number() OVER (
+           PARTITION BY reg.prefix ORDER BY reg.ts, reg.request_id) AS BIGINT)) AS employee_id
+FROM reg LEFT JOIN top ON top.prefix = reg.prefix
+"""
+
+LINK_QR_CODES_SQL = f"""
+WITH r AS ({route_sql('shops.map_qr')}),
+b AS (SELECT request_id, ts, json_extract_string(j, '$.shop_id') AS raw_sid,
+             json_extract_string(j, '$.qr_identifier') AS qr FROM r),
+c AS (SELECT b.*, coalesce(raw_sid, '') IN ('', '0') OR coalesce(qr, '') IN ('', '0') AS missing,
+             EXISTS (SELECT 1 FROM shops s WHERE s.qr_identifier = b.qr) AS held,
+             EXISTS (SELECT 1 FROM shops s WHERE s.id = TRY_CAST(b.raw_sid AS BIGINT)) AS shop_ok
+      FROM b),
+f AS (SELECT qr, min((ts, request_id)) AS first FROM c
+      WHERE NOT missing AND NOT held AND shop_ok GROUP BY qr)
+SELECT c.request_id,
+       CASE WHEN c.missing THEN 'missing_fields'
+            WHEN c.held OR (f.first IS NOT NULL AND (c.ts, c.request_id) > f.first) THEN 'qr_in_use'
+            WHEN NOT c.shop_ok THEN 'shop_not_found'
+            ELSE 'linked' END AS outcome
+FROM c LEFT JOIN f ON f.qr = c.qr
+"""
+
+DELETE_SHOPS_SQL = f"""
+WITH r AS ({route_sql('shops.delete')}),
+a AS (SELECT r.request_id, r.ts, TRY_CAST(r.target AS BIGINT) AS tid, s.id IS NOT NULL AS present,
+             coalesce(u.role = 'sales_distributor', false)
+               AND NOT coalesce(r.actor_id = s.created_by_rep_id, false) AS forbidden
+      FROM r LEFT JOIN shops s ON s.id = TRY_CAST(r.target AS BIGINT)
+      LEFT JOIN staff u ON u.id = r.actor_id),
+f AS (SELECT tid, min((ts, request_id)) AS first FROM a WHERE present AND NOT forbidden GROUP BY tid)
+SELECT a.request_id,
+       CASE WHEN NOT a.present THEN 'not_found'
+            WHEN f.first IS NOT NULL AND (a.ts, a.request_id) > f.first THEN 'not_found'
+            WHEN a.forbidden THEN 'forbidden'
+            ELSE 'deleted' END AS outcome
+FROM a LEFT JOIN f ON f.tid = a.tid
+"""
+
+DELETE_STAFF_SQL = f"""
+WITH r AS ({route_sql('users.delete')}),
+a AS (SELECT r.request_id, r.ts, TRY_CAST(r.target AS BIGINT) AS tid, t.id IS NOT NULL AS present,
+             coalesce(t.role = 'admin' OR (t.role = 'sys_admin' AND NOT coalesce(u.role = 'admin', false)),
+                      false) AS forbidden
+      FROM r LEFT JOIN staff t ON t.id = TRY_CAST(r.target AS BIGINT)
+      LEFT JOIN staff u ON u.id = r.actor_id),
+f AS (SELECT tid, min((ts, request_id)) AS first FROM a WHERE present AND NOT forbidden GROUP BY tid)
+SELECT a.request_id,
+       CASE WHEN NOT a.present THEN 'not_found'
+            WHEN f.first IS NOT NULL AND (a.ts, a.request_id) > f.first THEN 'not_found'
+            WHEN a.forbidden THEN 'forbidden'
+            ELSE 'deleted' END AS outcome
+FROM a LEFT JOIN f ON f.tid = a.tid
+"""
+
+PURGE_NON_ADMINS_SQL = """
+WITH gone AS (SELECT id FROM staff WHERE NOT coalesce(role = 'admin', false))
+SELECT 'staff_deleted' AS item, count(*) AS count FROM gone
+UNION ALL
+SELECT 'activity_logs_deleted', count(*) FROM activity_logs WHERE user_id IN (SELECT id FROM gone)
+UNION ALL
+SELECT 'shops_unassigned', count(*) FROM shops
+WHERE rep_id IN (SELECT id FROM gone) OR created_by_rep_id IN (SELECT id FROM gone)
+"""
+
+MIGRATE_LEGACY_STAFF_SQL = """
+WITH s AS (
+  SELECT id, username,
+         CASE WHEN starts_with(employee_id, 'REP-') THEN 'SD-' || substr(employee_id, 5) ELSE employee_id END
+           AS employee_id,
+         CASE WHEN role = 'rep' THEN 'sales_distributor' ELSE role END AS role,
+         province, region, area, permissions
+  FROM staff),
+flags AS (
+  SELECT bool_or(coalesce(username = 'sysadmin', false)) AS has_sysadmin,
+         bool_or(coalesce(employee_id = 'SYS-000001', false)) AS id_taken,
+         min(id) FILTER (WHERE role = 'admin' AND coalesce(employee_id, '') = '') AS first_blank_admin,
+         max(id) AS max_id
+  FROM s),
+t AS (
+  SELECT s.id,
+         CASE WHEN s.username = 'admin' AND NOT f.has_sysadmin THEN 'sysadmin' ELSE s.username END AS username,
+         CASE WHEN NOT f.id_taken AND s.id = f.first_blank_admin THEN 'SYS-000001' ELSE s.employee_id END
+           AS employee_id,
+         s.role, s.province, s.region, s.area, s.permissions
+  FROM s, flags f
+  WHERE NOT (f.has_sysadmin AND coalesce(s.username = 'admin', false)))
+SELECT * FROM t
+UNION ALL
+SELECT (SELECT max_id FROM flags) + 1, 'sysadmin', 'SYS-000001', 'admin', NULL, NULL, NULL, NULL
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE role = 'admin')
+"""
+
+QUERIES.update({
+    "assign_shop_ids": ASSIGN_SHOP_IDS_SQL,
+    "assign_employee_ids": ASSIGN_EMPLOYEE_IDS_SQL,
+    "link_qr_codes": LINK_QR_CODES_SQL,
+    "delete_shops": DELETE_SHOPS_SQL,
+    "delete_staff": DELETE_STAFF_SQL,
+    "purge_non_admins": PURGE_NON_ADMINS_SQL,
+    "migrate_legacy_staff": MIGRATE_LEGACY_STAFF_SQL,
+})

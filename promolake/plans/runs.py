@@ -329,3 +329,78 @@ def delete_campaigns(spark, path):
     from promolake.operators.campaign_admin import delete_campaigns as run
     return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "campaigns"),
                _t(spark, path, "vouchers"), _t(spark, path, "redemptions")).outcomes
+
+
+# ---------------------------------------------------------------- shop administration
+
+def assign_shop_ids(spark, path):
+    from promolake.operators.identifiers import assign_shop_ids as run
+    from promolake.operators.shop_admin import shop_registrations
+    regs = shop_registrations(_t(spark, path, "api_requests")).filter(~F.col("__missing"))
+    return run(regs.select("request_id", "ts", "province", "region"), _t(spark, path, "shops"))
+
+
+def assign_unique_slugs(spark, path):
+    from promolake.operators.identifiers import assign_unique_slugs as run
+    from promolake.operators.shop_admin import shop_registrations
+    regs = shop_registrations(_t(spark, path, "api_requests")).filter(~F.col("__missing"))
+    return run(regs.select("request_id", "ts", "shop_name"), _t(spark, path, "shops"))
+
+
+def register_shops(spark, path):
+    from promolake.operators.shop_admin import register_shops as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "shops"), _t(spark, path, "staff")).outcomes
+
+
+def link_qr_codes(spark, path):
+    from promolake.operators.shop_admin import link_qr_codes as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "shops")).outcomes
+
+
+def delete_shops(spark, path):
+    from promolake.operators.shop_admin import delete_shops as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "shops"),
+               _t(spark, path, "activity_logs"), _t(spark, path, "redemptions")).outcomes
+
+
+# ---------------------------------------------------------------- staff administration
+
+def assign_employee_ids(spark, path):
+    from promolake.operators.identifiers import assign_employee_ids as run
+    reqs = distinct_requests(_t(spark, path, "api_requests").filter(F.col("route") == "users.create"))
+    reqs = reqs.select("request_id", "ts", body_field("role").alias("role"),
+                       body_field("province").alias("province"), body_field("region").alias("region"))
+    return run(reqs, _t(spark, path, "staff"))
+
+
+def create_staff(spark, path):
+    from promolake.operators.staff_admin import create_staff as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff")).outcomes
+
+
+def rename_staff(spark, path):
+    from promolake.operators.staff_admin import rename_staff as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff")).outcomes
+
+
+def set_permissions(spark, path):
+    from promolake.operators.staff_admin import set_permissions as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff")).outcomes
+
+
+def delete_staff(spark, path):
+    from promolake.operators.staff_admin import delete_staff as run
+    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "activity_logs"),
+               _t(spark, path, "shops")).outcomes
+
+
+def purge_non_admins(spark, path):
+    from promolake.operators.staff_admin import purge_counts, purge_non_admins as run
+    return purge_counts(run(_t(spark, path, "staff"), _t(spark, path, "activity_logs"),
+                            _t(spark, path, "shops")))
+
+
+def migrate_legacy_staff(spark, path):
+    from promolake.operators.staff_admin import migrate_legacy_staff as run
+    return run(_t(spark, path, "staff")).select(
+        "id", "username", "employee_id", "role", "province", "region", "area", "permissions")

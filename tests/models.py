@@ -109,3 +109,51 @@ def redemptions(requests: pd.DataFrame, shops: pd.DataFrame, vouchers: pd.DataFr
             v["claim_status"] = "redeemed"
         out[r["request_id"]] = (o, v["claim_id"], shop_id)
     return out
+
+
+def slug_base(name) -> str:
+    s = re.sub(r"[^a-z0-9]+", "-", (name or "").lower())
+    return s.strip("-")
+
+
+def slugs(registrations: list[tuple], existing: set) -> dict:
+    """registrations: (request_id, ts, shop_name) → request_id → slug, taking the first free candidate."""
+    taken = set(existing)
+    out = {}
+    for rid, _ts, name in sorted(registrations, key=lambda r: (r[1], r[0])):
+        base = slug_base(name)
+        k = 0
+        while True:
+            cand = base if k == 0 else f"{base}-{k}"
+            if cand not in taken:
+                break
+            k += 1
+        taken.add(cand)
+        out[rid] = cand
+    return out
+
+
+def renames(requests: list[dict], staff: list[dict]) -> dict:
+    """request_id → (outcome, final username of the actor)."""
+    names = {s["id"]: s["username"] for s in staff}
+    stored_holder = {s["username"]: s["id"] for s in staff}
+    taken_in_run = set()
+    current = dict(names)
+    out = {}
+    for r in sorted(requests, key=lambda r: (r["ts"], r["request_id"])):
+        a, n = r["actor_id"], r["name"]
+        if a is None or a not in names:
+            out[r["request_id"]] = "not_found"
+        elif blank(n) or n == current[a]:
+            out[r["request_id"]] = "unchanged"
+        elif (n in stored_holder and stored_holder[n] != a) or n in taken_in_run:
+            out[r["request_id"]] = "name_taken"
+        else:
+            out[r["request_id"]] = "renamed"
+            current[a] = n
+            taken_in_run.add(n)
+    final = {}
+    for r in requests:
+        a = r["actor_id"]
+        final[r["request_id"]] = (out[r["request_id"]], current.get(a) if a in names else None)
+    return final
