@@ -283,3 +283,44 @@ QUERIES.update({
     "purge_non_admins": PURGE_NON_ADMINS_SQL,
     "migrate_legacy_staff": MIGRATE_LEGACY_STAFF_SQL,
 })
+
+
+# ---------------------------------------------------------------- data quality and maintenance
+
+def _constraint_sql() -> str:
+    from promolake.operators.quality import (CHECKED_TABLES, DOMAINS, FOREIGN_KEYS, MAX_LENGTHS,
+                                             UNIQUE)
+    from promolake.sources.schemas import NOT_NULL
+    parts = []
+    for t in CHECKED_TABLES:
+        for c in NOT_NULL.get(t, []):
+            parts.append(f"SELECT '{t}' AS table_name, 'not_null:{c}' AS rule, id FROM {t} WHERE {c} IS NULL")
+        for c, n in MAX_LENGTHS.get(t, {}).items():
+            parts.append(f"SELECT '{t}', 'length:{c}', id FROM {t} WHERE length({c}) > {n}")
+        for c, values in DOMAINS.get(t, {}).items():
+            vals = ", ".join(f"'{v}'" for v in values)
+            parts.append(f"SELECT '{t}', 'domain:{c}', id FROM {t} WHERE {c} NOT IN ({vals})")
+        for c in UNIQUE.get(t, []):
+            parts.append(f"SELECT '{t}', 'unique:{c}', id FROM {t} WHERE {c} IN "
+                         f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        parts.append(f"SELECT '{child}', 'fk:{col}', id FROM {child} c WHERE {col} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = _constraint_sql()
+
+PURGE_OLD_CLAIMS_SQL = """
+WITH gone AS (SELECT * FROM vouchers WHERE created_at < TIMESTAMP '2023-08-01 00:00:00'),
+kept AS (SELECT * FROM vouchers WHERE created_at IS NULL OR created_at >= TIMESTAMP '2023-08-01 00:00:00')
+SELECT 'vouchers' AS table_name, count(*) AS rows_deleted FROM gone
+UNION ALL
+SELECT 'redemptions', count(*) FROM redemptions r
+WHERE r.claim_id IN (SELECT claim_id FROM gone) AND r.claim_id NOT IN (SELECT claim_id FROM kept)
+"""
+
+QUERIES.update({
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "purge_old_claims": PURGE_OLD_CLAIMS_SQL,
+})

@@ -43,12 +43,15 @@ class RedemptionResult:
     redemptions_before: DataFrame
     seed: str
 
+    def accepted_with_ids(self) -> DataFrame:
+        """Accepted scans with their new unique redemption id (no surrogate ids)."""
+        return unique_timed_ids(self.accepted, F.lit("RED"), "ts", self.redemptions_before,
+                                "redemption_id", "RED", "redemption_id")
+
     def new_redemptions(self, first_id: int | None = None) -> DataFrame:
         """Redemption rows for accepted scans: verified, redeemed at ts, OTP expiry ts + 5 min."""
         base_id = max_value(self.redemptions_before, "id") if first_id is None else first_id - 1
-        rows = unique_timed_ids(self.accepted, F.lit("RED"), "ts", self.redemptions_before,
-                                "redemption_id", "RED", "redemption_id")
-        rows = with_position(rows, [F.col("ts").asc(), F.col("request_id").asc()], name="__pos")
+        rows = with_position(self.accepted_with_ids(), [F.col("ts").asc(), F.col("request_id").asc()], name="__pos")
         return rows.select(
             (F.lit(base_id) + F.col("__pos")).alias("id"),
             "redemption_id",

@@ -404,3 +404,55 @@ def migrate_legacy_staff(spark, path):
     from promolake.operators.staff_admin import migrate_legacy_staff as run
     return run(_t(spark, path, "staff")).select(
         "id", "username", "employee_id", "role", "province", "region", "area", "permissions")
+
+
+# ---------------------------------------------------------------- audit events and messages
+
+def activity_events(spark, path):
+    """Audit rows for successful logins, shop registrations and QR links in the feed."""
+    from promolake.operators import messages
+    from promolake.operators.shop_admin import link_qr_codes as link, register_shops as register
+    api, staff, shops = _t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "shops")
+    reg = register(api, shops, staff)
+    events = (messages.login_events(api, staff)
+              .unionByName(messages.registration_events(reg))
+              .unionByName(messages.link_events(link(api, shops), shops)))
+    return events.select(*messages.EVENT_COLUMNS)
+
+
+def sms_outbox(spark, path):
+    """Messages for new claims, redemptions and shop registrations of the feeds."""
+    from promolake.operators import messages
+    claims = _claims(spark, path)
+    redemptions = _redemptions(spark, path)
+    from promolake.operators.shop_admin import register_shops as register
+    reg = register(_t(spark, path, "api_requests"), _t(spark, path, "shops"), _t(spark, path, "staff"))
+    out = (messages.claim_messages(claims)
+           .unionByName(messages.redemption_messages(redemptions))
+           .unionByName(messages.registration_messages(reg.new_shops())))
+    return out.select(*messages.OUTBOX_COLUMNS)
+
+
+# ---------------------------------------------------------------- data quality and maintenance
+
+def constraint_violations(spark, path):
+    from promolake.operators.quality import CHECKED_TABLES, constraint_violations as run
+    from promolake.sources.tables import load_tables
+    return run(load_tables(spark, path, CHECKED_TABLES))
+
+
+def purge_old_claims(spark, path, cutoff: str = "2023-08-01 00:00:00"):
+    from promolake.operators.quality import purge_old_claims as run
+    _, _, counts = run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), cutoff)
+    return counts
+
+
+def load_snapshot_tables(spark, path, database: str | None = None):
+    """Typed load of the snapshot into managed tables with per-table row counts."""
+    from promolake.session import new_work_dir
+    from promolake.sources.tables import load_snapshot_tables as run
+    if database is None:
+        database = "promolake_snapshot"
+        location = new_work_dir(spark, "warehouse")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    return run(spark, path, database)
