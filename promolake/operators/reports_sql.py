@@ -298,6 +298,7 @@ FROM vouchers GROUP BY voucher_code HAVING count(*) >= 2
 
 QUERIES = {
     "conversion_funnel": CONVERSION_FUNNEL_SQL,
+    "stream_daily_trend": DAILY_TREND_SQL,
     "platform_performance": PLATFORM_PERFORMANCE_SQL,
     "daily_trend": DAILY_TREND_SQL,
     "campaign_performance": CAMPAIGN_PERFORMANCE_SQL,

@@ -456,3 +456,30 @@ def load_snapshot_tables(spark, path, database: str | None = None):
         location = new_work_dir(spark, "warehouse")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     return run(spark, path, database)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_claims(spark, path):
+    """The claim feed file read as a stream and applied batch by batch in arrival order."""
+    from promolake.session import join_path, new_work_dir
+    from promolake.streaming.claims import run_claim_stream
+    state = join_path(new_work_dir(spark, "claims"), "state")
+    return run_claim_stream(spark, path, path, state, file_glob="claim_requests.parquet")
+
+
+def stream_redemptions(spark, path):
+    """The scan feed file read as a stream and applied batch by batch in arrival order."""
+    from promolake.session import join_path, new_work_dir
+    from promolake.streaming.claims import run_redemption_stream
+    state = join_path(new_work_dir(spark, "redemptions"), "state")
+    return run_redemption_stream(spark, path, path, state, file_glob="redemption_requests.parquet")
+
+
+def stream_daily_trend(spark, path):
+    """Vouchers read as a stream of versions into per-day state; the 30-day trend from that state."""
+    from promolake.session import join_path, new_work_dir
+    from promolake.streaming.trend import current_trend, run_trend_stream
+    state = join_path(new_work_dir(spark, "trend"), "state")
+    run_trend_stream(spark, path, state, file_glob="vouchers.parquet")
+    return current_trend(spark, state)
