@@ -483,3 +483,32 @@ def stream_daily_trend(spark, path):
     state = join_path(new_work_dir(spark, "trend"), "state")
     run_trend_stream(spark, path, state, file_glob="vouchers.parquet")
     return current_trend(spark, state)
+
+
+# ---------------------------------------------------------------- exports
+
+def export_roi_report(spark, path):
+    """Write the ROI report file and read its lines back."""
+    from promolake.session import new_work_dir
+    from promolake.sources.exports import export_roi_report as run, read_lines
+    from promolake.sources.tables import load_tables
+    tables = load_tables(spark, path, ["campaigns", "vouchers", "redemptions", "shops"])
+    return read_lines(spark, run(spark, tables, new_work_dir(spark, "exports")))
+
+
+def export_shop_portfolio(spark, path):
+    """Write the portfolio of the first distributor with a place (by id) and read it back."""
+    from promolake.session import new_work_dir
+    from promolake.sources.exports import export_shop_portfolio as run, read_lines
+    staff = _t(spark, path, "staff")
+    first = (staff.filter((F.col("role") == "sales_distributor") & F.col("province").isNotNull())
+             .orderBy("id").limit(1).collect())
+    viewer = first[0].asDict() if first else {"role": "admin"}
+    return read_lines(spark, run(spark, _t(spark, path, "shops"), viewer, new_work_dir(spark, "exports")))
+
+
+def format_report_columns(spark, path):
+    """Campaign report rows formatted for export."""
+    from promolake.functions.formatting import format_campaign_rows
+    perf = reports.campaign_performance(_t(spark, path, "campaigns"), _t(spark, path, "vouchers"))
+    return format_campaign_rows(perf, reports.campaign_financials(perf)).drop("__redeemed")
