@@ -512,3 +512,19 @@ def format_report_columns(spark, path):
     from promolake.functions.formatting import format_campaign_rows
     perf = reports.campaign_performance(_t(spark, path, "campaigns"), _t(spark, path, "vouchers"))
     return format_campaign_rows(perf, reports.campaign_financials(perf)).drop("__redeemed")
+
+
+# ---------------------------------------------------------------- whole-feed runs
+
+def apply_api_requests(spark, path):
+    """Every back-office call of the feed with its route and outcome."""
+    from promolake.plans.backoffice import apply_api_requests as run
+    from promolake.sources.tables import load_tables
+    return run(_t(spark, path, "api_requests"), load_tables(spark, path)).outcomes
+
+
+def daily_lifecycle_run(spark, path):
+    """The whole day on the snapshot and feeds of ``path``; returns requests per (job, outcome)."""
+    from promolake.plans.daily import daily_lifecycle_run as run
+    from promolake.session import new_work_dir
+    return run(spark, path, path, new_work_dir(spark, "day"))
