@@ -29,13 +29,20 @@ class BackOfficeResult:
     outbox: DataFrame    # shop registration messages
 
 
+# Tables cut after each handler: the dimension tables every handler reads.
+# The fact tables (vouchers, redemptions, activity_logs) are only filtered or
+# appended to by a few handlers, so their plans stay shallow and are never
+# rewritten in full between handlers.
+SETTLED = ("campaigns", "staff", "shops")
+
+
 def settle(tables: Tables, *names: str) -> Tables:
-    """Checkpoint the named tables (reliable checkpoint in the session's folder).
+    """Checkpoint the named dimension tables (reliable checkpoint in the session's folder).
 
     Each handler reads the previous handler's tables several times; without
     cutting the lineage the plans would nest handler after handler.
     """
-    return tables.replace(**{n: getattr(tables, n).checkpoint(eager=True) for n in names})
+    return tables.replace(**{n: getattr(tables, n).checkpoint(eager=True) for n in names if n in SETTLED})
 
 
 def _tag(df: DataFrame, route: str) -> DataFrame:
