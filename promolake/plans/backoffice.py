@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from promolake.operators import campaign_admin, messages, shop_admin, staff_admin
 from promolake.operators.requests import distinct_requests
 from promolake.operators.views import audit_access
+from promolake.session import join_path, new_work_dir
 from promolake.sources.tables import Tables
 
 
@@ -36,21 +37,39 @@ class BackOfficeResult:
 SETTLED = ("campaigns", "staff", "shops")
 
 
-def settle(tables: Tables, *names: str) -> Tables:
-    """Checkpoint the named dimension tables (reliable checkpoint in the session's folder).
+class Settler:
+    """Writes table versions to a run folder and reads them back.
 
     Each handler reads the previous handler's tables several times; without
-    cutting the lineage the plans would nest handler after handler.
+    cutting the lineage the plans would nest handler after handler. Writing
+    Parquet under the session's checkpoint root computes each version once
+    (a reliable ``checkpoint()`` would compute it twice) and survives lost
+    executors.
     """
-    return tables.replace(**{n: getattr(tables, n).checkpoint(eager=True) for n in names if n in SETTLED})
+
+    def __init__(self, spark, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or new_work_dir(spark, "office")
+        self.step = 0
+
+    def frame(self, df: DataFrame) -> DataFrame:
+        self.step += 1
+        path = join_path(self.folder, f"step-{self.step:03d}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __call__(self, tables: Tables, *names: str) -> Tables:
+        return tables.replace(**{n: self.frame(getattr(tables, n)) for n in names if n in SETTLED})
 
 
 def _tag(df: DataFrame, route: str) -> DataFrame:
     return df.select("request_id", F.lit(route).alias("route"), "outcome")
 
 
-def apply_api_requests(api_requests: DataFrame, tables: Tables,
-                       enforce_route_roles: bool = True) -> BackOfficeResult:
+def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_roles: bool = True,
+                       folder: str | None = None) -> BackOfficeResult:
+    """Apply every call; intermediate table versions go to ``folder`` (a new run folder by default)."""
+    settle = Settler(api_requests.sparkSession, folder)
     reqs = distinct_requests(api_requests)
     parts = []
     if enforce_route_roles:
@@ -104,7 +123,7 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables,
 
     registered = shop_admin.register_shops(reqs, t.shops, t.staff)
     parts.append(_tag(registered.outcomes, "shops.create"))
-    new_shops = registered.new_shops().checkpoint(eager=True)
+    new_shops = settle.frame(registered.new_shops())
     t = settle(t.replace(shops=t.shops.unionByName(new_shops.select(*t.shops.columns))), "shops")
     linked = shop_admin.link_qr_codes(reqs, t.shops)
     parts.append(_tag(linked.outcomes, "shops.map_qr"))
