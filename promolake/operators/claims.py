@@ -91,20 +91,33 @@ def resolve_campaigns(requests: DataFrame, campaigns: DataFrame, ts: str = "ts",
                       .alias("fell_back"))
 
 
-def stored_claim_keys(vouchers: DataFrame) -> DataFrame:
-    """Per (normalised mobile, ad_id): the claim id of the lowest-id stored voucher."""
-    return (vouchers.select(local_mobile("customer_mobile").alias("mobile"), "ad_id", "id", "claim_id")
-            .groupBy("mobile", "ad_id").agg(F.min_by("claim_id", "id").alias("__stored_claim")))
+def stored_claim_keys(vouchers: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per (normalised mobile, ad_id): the claim id of the lowest-id stored voucher.
+
+    With ``pairs`` (columns mobile, ad_id) only those pairs are kept before
+    aggregating; the semi-join and the aggregate share one partitioning.
+    """
+    v = vouchers.select(local_mobile("customer_mobile").alias("mobile"), "ad_id", "id", "claim_id")
+    if pairs is not None:
+        v = v.join(pairs, ["mobile", "ad_id"], "left_semi")
+    return v.groupBy("mobile", "ad_id").agg(F.min_by("claim_id", "id").alias("__stored_claim"))
 
 
-def stored_id_suffixes(ids: DataFrame, col: str, head_pattern: str) -> DataFrame:
-    """Highest '-n' suffix per id base among stored ids (a bare base counts as n = 1)."""
+def stored_id_suffixes(ids: DataFrame, col: str, head_pattern: str,
+                       bases: DataFrame | None = None) -> DataFrame:
+    """Highest '-n' suffix per id base among stored ids (a bare base counts as n = 1).
+
+    With ``bases`` (column ``__base``) only those bases are kept, before the
+    aggregation, so a batch never aggregates the whole id column.
+    """
     pattern = f"^({head_pattern}[0-9]+)(-([0-9]+))?$"
     parsed = ids.select(F.regexp_extract(col, pattern, 1).alias("__base"),
                         F.regexp_extract(col, pattern, 3).alias("__suffix"))
-    return (parsed.filter(F.col("__base") != "")
-            .groupBy("__base").agg(F.max(F.when(F.col("__suffix") == "", F.lit(1))
-                                         .otherwise(F.col("__suffix").try_cast("long"))).alias("__taken")))
+    parsed = parsed.filter(F.col("__base") != "")
+    if bases is not None:
+        parsed = parsed.join(bases, "__base", "left_semi")
+    return parsed.groupBy("__base").agg(F.max(F.when(F.col("__suffix") == "", F.lit(1))
+                                              .otherwise(F.col("__suffix").try_cast("long"))).alias("__taken"))
 
 
 def unique_timed_ids(rows: DataFrame, head: Column, ts: str, stored: DataFrame, stored_col: str,
@@ -116,8 +129,7 @@ def unique_timed_ids(rows: DataFrame, head: Column, ts: str, stored: DataFrame,
     based = rows.withColumn("__base", F.concat(head, epoch_millis(ts).cast("string")))
     # A base holds one millisecond of one prefix, so its group stays small.
     ranked = with_rank_in_small_groups(based, ["__base"], [F.col("request_id").asc()], name="__n")
-    taken = stored_id_suffixes(stored, stored_col, head_pattern).join(
-        based.select("__base").distinct(), "__base", "left_semi")
+    taken = stored_id_suffixes(stored, stored_col, head_pattern, based.select("__base").distinct())
     j = ranked.join(taken, "__base", "left")
     n = F.col("__n") + F.coalesce(F.col("__taken"), F.lit(0))
     out = j.withColumn(name, F.when(n >= 2, F.concat(F.col("__base"), F.lit("-"), n.cast("string")))
@@ -178,7 +190,8 @@ def claim_vouchers(requests: DataFrame, campaigns: DataFrame, vouchers: DataFram
     seq = F.struct(*[F.col(c) for c in order])
     first = (eligible.groupBy(F.col("__mobile").alias("__fm"), F.col("ad_id").alias("__fa"))
              .agg(F.min(seq).alias("__first")))
-    stored = stored_claim_keys(vouchers).select(
+    pairs = eligible.select(F.col("__mobile").alias("mobile"), "ad_id").distinct()
+    stored = stored_claim_keys(vouchers, pairs).select(
         F.col("mobile").alias("__sm"), F.col("ad_id").alias("__sa"), "__stored_claim")
     e = (eligible.join(first, (F.col("__mobile") == F.col("__fm")) & (F.col("ad_id") == F.col("__fa")))
          .join(stored, (F.col("__mobile") == F.col("__sm")) & (F.col("ad_id") == F.col("__sa")), "left")

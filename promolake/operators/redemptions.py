@@ -23,10 +23,15 @@ from promolake.operators.requests import blank, distinct_requests
 OTP_LIFETIME = timedelta(minutes=5)
 
 
-def voucher_for_code(vouchers: DataFrame) -> DataFrame:
-    """The voucher a scan of each code resolves to: the lowest id holding the code."""
+def voucher_for_code(vouchers: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """The voucher a scan of each code resolves to: the lowest id holding the code.
+
+    With ``codes`` (column voucher_code) only scanned codes are aggregated.
+    """
     best = F.min(F.struct("id", "claim_id", "claim_status", "expiry_status", "customer_mobile",
                           "campaign_id"))
+    if codes is not None:
+        vouchers = vouchers.join(codes, "voucher_code", "left_semi")
     return (vouchers.groupBy("voucher_code").agg(best.alias("__v"))
             .select(F.col("voucher_code").alias("__code"),
                     F.col("__v.id").alias("__vid"), F.col("__v.claim_id").alias("__claim_id"),
@@ -102,7 +107,8 @@ def redeem_vouchers(requests: DataFrame, shops: DataFrame, vouchers: DataFrame,
         F.min(F.struct("__shop_id", "__owner_mobile", "__shop_name")).alias("__s")).select(
         "__slug", "__s.__shop_id", "__s.__owner_mobile", "__s.__shop_name")
     j = (reqs.join(shop_keys, reqs["shop_slug"] == F.col("__slug"), "left")
-         .join(voucher_for_code(vouchers), reqs["voucher_code"] == F.col("__code"), "left"))
+         .join(voucher_for_code(vouchers, reqs.select("voucher_code").distinct()),
+               reqs["voucher_code"] == F.col("__code"), "left"))
     missing = blank(F.col("voucher_code")) | blank(F.col("shop_slug"))
     no_shop = F.col("__slug").isNull()
     no_voucher = F.col("__vid").isNull()
