@@ -528,3 +528,11 @@ def daily_lifecycle_run(spark, path):
     from promolake.plans.daily import daily_lifecycle_run as run
     from promolake.session import new_work_dir
     return run(spark, path, path, new_work_dir(spark, "day"))
+
+
+def stream_api_requests(spark, path):
+    """The back-office feed file read as a stream and applied batch by batch."""
+    from promolake.session import join_path, new_work_dir
+    from promolake.streaming.backoffice import run_office_stream
+    state = join_path(new_work_dir(spark, "office-stream"), "state")
+    return run_office_stream(spark, path, path, state, file_glob="api_requests.parquet")

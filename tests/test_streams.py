@@ -100,3 +100,19 @@ def test_trend_stream_equals_batch_trend(spark, sf01, scratch):
     expected = sorted(tuple(r) for r in daily_trend(final.selectExpr(
         "CAST(id AS BIGINT) id", "claim_status", "CAST(created_at AS TIMESTAMP_NTZ) created_at")).collect())
     assert got == expected
+
+
+def test_office_stream_equals_router_and_restarts_cleanly(spark, scratch):
+    from promolake.plans.backoffice import apply_api_requests
+    from promolake.sources.tables import load_tables
+    from promolake.streaming.backoffice import run_office_stream
+    from tests.conftest import data_root
+    small = os.path.join(data_root(), "sf0.001")
+    state = os.path.join(scratch, "state")
+    got = sorted(tuple(r) for r in run_office_stream(spark, small, small, state,
+                                                     file_glob="api_requests.parquet").collect())
+    expected = sorted(tuple(r) for r in apply_api_requests(read_table(spark, small, "api_requests"),
+                                                           load_tables(spark, small)).outcomes.collect())
+    assert got == expected
+    again = run_office_stream(spark, small, small, state, file_glob="api_requests.parquet")
+    assert again.count() == len(got)
