@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,48 +181,53 @@ def claim_vouchers(requests: DataFrame, campaigns: DataFrame, vouchers: DataFram
     same normalised mobile and ad_id) → claimed. ``order`` names the columns
     that define "earlier" (``ts`` for the batch job, ``received_at`` for the
     stream); liveness is always judged at ``ts``.
+
+    The de-duplicated, resolved requests are persisted once and every output
+    is a projection of them, so the feed is scanned and resolved once.
     """
     reqs = distinct_requests(requests).withColumn("__mobile", local_mobile("customer_mobile"))
     missing = (F.col("__mobile") == "") | blank(F.col("campaign_id")) | blank(F.col("ad_id"))
     reqs = reqs.withColumn("__missing", missing)
-    resolved = resolve_campaigns(reqs.filter(~F.col("__missing")), campaigns)
-    eligible = resolved.filter(F.col("resolved_campaign_id").isNotNull())
+    base = resolve_campaigns(reqs, campaigns)
+    base = base.withColumn("resolved_campaign_id",
+                           F.when(~F.col("__missing"), F.col("resolved_campaign_id")))
+    base = base.withColumn("__eligible", F.col("resolved_campaign_id").isNotNull())
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
 
     seq = F.struct(*[F.col(c) for c in order])
+    eligible = base.filter("__eligible")
     first = (eligible.groupBy(F.col("__mobile").alias("__fm"), F.col("ad_id").alias("__fa"))
-             .agg(F.min(seq).alias("__first")))
-    pairs = eligible.select(F.col("__mobile").alias("mobile"), "ad_id").distinct()
+             .agg(F.min(seq).alias("__first"), F.min_by(F.col("request_id"), seq).alias("__first_rid")))
+    pairs = first.select(F.col("__fm").alias("mobile"), F.col("__fa").alias("ad_id"))
     stored = stored_claim_keys(vouchers, pairs).select(
         F.col("mobile").alias("__sm"), F.col("ad_id").alias("__sa"), "__stored_claim")
-    e = (eligible.join(first, (F.col("__mobile") == F.col("__fm")) & (F.col("ad_id") == F.col("__fa")))
-         .join(stored, (F.col("__mobile") == F.col("__sm")) & (F.col("ad_id") == F.col("__sa")), "left")
-         .drop("__fm", "__fa", "__sm", "__sa"))
-    is_new = F.col("__stored_claim").isNull() & (seq == F.col("__first"))
-    e = e.withColumn("__new", is_new)
-
-    winners = e.filter("__new").select(*requests.columns, "__mobile", "resolved_campaign_id")
-    winners = winners.withColumn("__prefix", platform_prefix("platform"))
+    # One row per pair: its first request, and the stored claim if any.
+    per_pair = (first.join(stored, (F.col("__fm") == F.col("__sm")) & (F.col("__fa") == F.col("__sa")), "left")
+                .drop("__sm", "__sa"))
+
+    winners = (eligible.join(per_pair.filter(F.col("__stored_claim").isNull())
+                             .select(F.col("__first_rid").alias("request_id")), "request_id", "left_semi")
+               .withColumn("__prefix", platform_prefix("platform")))
     minted = unique_timed_ids(winners, F.concat(F.col("__prefix"), F.lit("CLM")), "ts",
                               vouchers, "claim_id", "(?:[A-Z]+-)?CLM", "claim_id_new")
     minted = minted.withColumn(
         "voucher_code", F.concat(F.col("__prefix"), keyed_digits(seed, F.col("request_id"), 6, "voucher")))
-    pair_claim = minted.select(F.col("__mobile").alias("__pm"), F.col("ad_id").alias("__pa"),
-                               F.col("claim_id_new").alias("__pair_claim"))
-    e = e.join(pair_claim, (F.col("__mobile") == F.col("__pm")) & (F.col("ad_id") == F.col("__pa")), "left")
-    decided = e.select(
-        "request_id",
-        F.when(F.col("__new"), F.lit("claimed")).otherwise(F.lit("already_claimed")).alias("outcome"),
-        F.col("resolved_campaign_id").alias("campaign_id"),
-        F.coalesce(F.col("__stored_claim"), F.col("__pair_claim")).alias("claim_id"))
-
-    no_campaign = resolved.filter(F.col("resolved_campaign_id").isNull()).select(
-        "request_id", F.lit("no_active_campaign").alias("outcome"),
-        F.lit(None).cast("string").alias("campaign_id"), F.lit(None).cast("string").alias("claim_id"))
-    missing_rows = reqs.filter("__missing").select(
-        "request_id", F.lit("missing_fields").alias("outcome"),
-        F.lit(None).cast("string").alias("campaign_id"), F.lit(None).cast("string").alias("claim_id"))
-    outcomes = missing_rows.unionByName(no_campaign).unionByName(decided)
-
+    new_claims = minted.select(F.col("request_id").alias("__wrid"), "claim_id_new")
+    pair_claims = (per_pair.join(new_claims, F.col("__first_rid") == F.col("__wrid"), "left")
+                   .select("__fm", "__fa", "__first",
+                           F.coalesce("__stored_claim", "claim_id_new").alias("__pair_claim"),
+                           F.col("__stored_claim").isNull().alias("__pair_new")))
+
+    j = base.join(pair_claims, (F.col("__mobile") == F.col("__fm")) & (F.col("ad_id") == F.col("__fa"))
+                  & F.col("__eligible"), "left")
+    is_new = F.col("__pair_new") & (seq == F.col("__first"))
+    outcome = (F.when(F.col("__missing"), F.lit("missing_fields"))
+               .when(~F.col("__eligible"), F.lit("no_active_campaign"))
+               .when(is_new, F.lit("claimed"))
+               .otherwise(F.lit("already_claimed")))
+    outcomes = j.select("request_id", outcome.alias("outcome"),
+                        F.col("resolved_campaign_id").alias("campaign_id"),
+                        F.when(F.col("__eligible"), F.col("__pair_claim")).alias("claim_id"))
     minted = minted.select("request_id", "ts", "claim_id_new", "resolved_campaign_id", "ad_id",
                            "platform", "__mobile", "voucher_code")
     return ClaimResult(outcomes=outcomes, minted=minted, stored=vouchers)
