@@ -113,20 +113,52 @@ def constraint_violations(tables: Tables) -> DataFrame:
 
 
 def purge_old_claims(vouchers: DataFrame, redemptions: DataFrame, cutoff="2023-08-01 00:00:00"):
-    """Delete vouchers claimed before ``cutoff`` and redemptions left without a voucher.
+    """Delete vouchers claimed before ``cutoff`` (NULL times kept) and redemptions left without a voucher.
 
     A redemption goes only if its claim id belongs to a deleted voucher and to
     no kept voucher. Returns (vouchers, redemptions, counts).
     """
-    old = F.col("created_at") < ntz(cutoff)
-    kept = vouchers.filter(~F.coalesce(old, F.lit(False)))
-    gone = vouchers.filter(F.coalesce(old, F.lit(False)))
-    gone_claims = gone.select("claim_id").distinct().join(kept.select("claim_id").distinct(), "claim_id",
-                                                          "left_anti")
-    kept_red = redemptions.join(gone_claims, "claim_id", "left_anti")
-    dropped_red = redemptions.join(gone_claims, "claim_id", "left_semi")
-    counts = (gone.agg(F.count(F.lit(1)).alias("rows_deleted")).select(F.lit("vouchers").alias("table_name"),
-                                                                       "rows_deleted")
-              .unionByName(dropped_red.agg(F.count(F.lit(1)).alias("rows_deleted"))
-                           .select(F.lit("redemptions").alias("table_name"), "rows_deleted")))
-    return kept, kept_red, counts
+    tables = Tables(vouchers=vouchers, redemptions=redemptions)
+    new, counts = purge_records(tables, "vouchers", F.col("created_at") < ntz(cutoff))
+    return new.vouchers, new.redemptions, counts
+
+
+# Deletes that cascade: (child table, child column, parent table, parent column).
+CASCADES = [
+    ("vouchers", "campaign_id", "campaigns", "campaign_id"),
+    ("redemptions", "claim_id", "vouchers", "claim_id"),
+    ("redemptions", "shop_id", "shops", "shop_id"),
+    ("activity_logs", "user_id", "staff", "id"),
+    ("activity_logs", "shop_id", "shops", "id"),
+]
+
+
+def purge_records(tables: Tables, table: str, predicate) -> tuple[Tables, DataFrame]:
+    """Delete rows of ``table`` matching ``predicate`` and, along the cascade list, their dependants.
+
+    A dependant row goes when its reference matches a deleted parent key and
+    no kept parent row has that key. Returns the new tables and
+    ``(table_name, rows_deleted)`` per table touched.
+    """
+    removed = {table: getattr(tables, table).filter(F.coalesce(predicate, F.lit(False)))}
+    kept = {table: getattr(tables, table).filter(~F.coalesce(predicate, F.lit(False)))}
+    frontier = [table]
+    while frontier:
+        parent = frontier.pop(0)
+        for child, col, ptable, pcol in CASCADES:
+            if ptable != parent:
+                continue
+            gone_keys = (removed[parent].select(F.col(pcol).alias("__k")).distinct()
+                         .join(kept[parent].select(F.col(pcol).alias("__k")).distinct(), "__k", "left_anti"))
+            current = kept.get(child, getattr(tables, child))
+            hit = current.join(gone_keys, current[col] == gone_keys["__k"], "left_semi")
+            stay = current.join(gone_keys, current[col] == gone_keys["__k"], "left_anti")
+            removed[child] = hit if child not in removed else removed[child].unionByName(hit)
+            kept[child] = stay
+            frontier.append(child)
+    counts = None
+    for name, df in removed.items():
+        row = df.agg(F.count(F.lit(1)).alias("rows_deleted")).select(F.lit(name).alias("table_name"),
+                                                                    "rows_deleted")
+        counts = row if counts is None else counts.unionByName(row)
+    return tables.replace(**kept), counts
