@@ -79,6 +79,8 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
         reqs = reqs.join(access.filter(F.col("decision") == "allowed").select("request_id"),
                          "request_id", "left_semi")
     t = tables
+    # One small aggregate tells which handlers have work at all.
+    routes = {r[0] for r in reqs.select("route").distinct().collect()}
 
     logins = messages.login_events(reqs, t.staff)
     login_all = reqs.filter(F.col("route") == "auth.login").select("request_id")
@@ -87,57 +89,78 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
                  .select("request_id", F.lit("auth.login").alias("route"),
                          F.coalesce("outcome", F.lit("unknown_identifier")).alias("outcome")))
 
-    created = campaign_admin.create_campaigns(reqs, t.campaigns)
-    parts.append(_tag(created.outcomes, "campaigns.create"))
-    t = settle(t.replace(campaigns=created.campaigns()), "campaigns")
-    patched = campaign_admin.patch_campaigns(reqs, t.campaigns)
-    parts.append(_tag(patched.outcomes, "campaigns.update"))
-    t = settle(t.replace(campaigns=patched.campaigns), "campaigns")
-    expired = campaign_admin.expire_campaigns(reqs, t.campaigns, t.vouchers)
-    parts.append(_tag(expired.outcomes, "campaigns.expire"))
-    t = settle(t.replace(campaigns=expired.campaigns, vouchers=expired.vouchers), "campaigns", "vouchers")
-    deleted = campaign_admin.delete_campaigns(reqs, t.staff, t.campaigns, t.vouchers, t.redemptions)
-    parts.append(_tag(deleted.outcomes, "campaigns.delete"))
-    t = settle(t.replace(campaigns=deleted.campaigns(), vouchers=deleted.vouchers(),
-                         redemptions=deleted.redemptions()), "campaigns", "vouchers", "redemptions")
-
-    made = staff_admin.create_staff(reqs, t.staff)
-    parts.append(_tag(made.outcomes, "users.create"))
-    t = settle(t.replace(staff=made.staff()), "staff")
-    renamed = staff_admin.rename_staff(reqs, t.staff)
-    parts.append(_tag(renamed.outcomes, "users.update_me"))
-    t = settle(t.replace(staff=renamed.staff), "staff")
-    perms = staff_admin.set_permissions(reqs, t.staff)
-    parts.append(_tag(perms.outcomes, "users.permissions"))
-    t = settle(t.replace(staff=perms.staff), "staff")
-    removed = staff_admin.delete_staff(reqs, t.staff, t.activity_logs, t.shops)
-    parts.append(_tag(removed.outcomes, "users.delete"))
-    t = settle(t.replace(staff=removed.staff(), activity_logs=removed.activity_logs(), shops=removed.shops()),
-               "staff", "activity_logs", "shops")
-    purges = reqs.filter(F.col("route") == "users.purge")
-    if purges.limit(1).count() > 0:
+    if "campaigns.create" in routes:
+        created = campaign_admin.create_campaigns(reqs, t.campaigns)
+        parts.append(_tag(created.outcomes, "campaigns.create"))
+        t = settle(t.replace(campaigns=created.campaigns()), "campaigns")
+    if "campaigns.update" in routes:
+        patched = campaign_admin.patch_campaigns(reqs, t.campaigns)
+        parts.append(_tag(patched.outcomes, "campaigns.update"))
+        t = settle(t.replace(campaigns=patched.campaigns), "campaigns")
+    if "campaigns.expire" in routes:
+        expired = campaign_admin.expire_campaigns(reqs, t.campaigns, t.vouchers)
+        parts.append(_tag(expired.outcomes, "campaigns.expire"))
+        t = settle(t.replace(campaigns=expired.campaigns, vouchers=expired.vouchers), "campaigns")
+    if "campaigns.delete" in routes:
+        deleted = campaign_admin.delete_campaigns(reqs, t.staff, t.campaigns, t.vouchers, t.redemptions)
+        parts.append(_tag(deleted.outcomes, "campaigns.delete"))
+        t = settle(t.replace(campaigns=deleted.campaigns(), vouchers=deleted.vouchers(),
+                             redemptions=deleted.redemptions()), "campaigns")
+
+    if "users.create" in routes:
+        made = staff_admin.create_staff(reqs, t.staff)
+        parts.append(_tag(made.outcomes, "users.create"))
+        t = settle(t.replace(staff=made.staff()), "staff")
+    if "users.update_me" in routes:
+        renamed = staff_admin.rename_staff(reqs, t.staff)
+        parts.append(_tag(renamed.outcomes, "users.update_me"))
+        t = settle(t.replace(staff=renamed.staff), "staff")
+    if "users.permissions" in routes:
+        perms = staff_admin.set_permissions(reqs, t.staff)
+        parts.append(_tag(perms.outcomes, "users.permissions"))
+        t = settle(t.replace(staff=perms.staff), "staff")
+    if "users.delete" in routes:
+        removed = staff_admin.delete_staff(reqs, t.staff, t.activity_logs, t.shops)
+        parts.append(_tag(removed.outcomes, "users.delete"))
+        t = settle(t.replace(staff=removed.staff(), activity_logs=removed.activity_logs(),
+                             shops=removed.shops()), "staff", "shops")
+    if "users.purge" in routes:
+        purges = reqs.filter(F.col("route") == "users.purge")
         purge = staff_admin.purge_non_admins(t.staff, t.activity_logs, t.shops)
         t = settle(t.replace(staff=purge.staff(), activity_logs=purge.activity_logs(), shops=purge.shops()),
-                   "staff", "activity_logs", "shops")
-    parts.append(purges.select("request_id", "route", F.lit("purged").alias("outcome")))
-
-    registered = shop_admin.register_shops(reqs, t.shops, t.staff)
-    parts.append(_tag(registered.outcomes, "shops.create"))
-    new_shops = settle.frame(registered.new_shops())
-    t = settle(t.replace(shops=t.shops.unionByName(new_shops.select(*t.shops.columns))), "shops")
-    linked = shop_admin.link_qr_codes(reqs, t.shops)
-    parts.append(_tag(linked.outcomes, "shops.map_qr"))
-    link_events = messages.link_events(linked, t.shops)
-    t = settle(t.replace(shops=linked.shops()), "shops")
-    dropped = shop_admin.delete_shops(reqs, t.staff, t.shops, t.activity_logs, t.redemptions)
-    parts.append(_tag(dropped.outcomes, "shops.delete"))
-    t = settle(t.replace(shops=dropped.shops(), activity_logs=dropped.activity_logs(),
-                         redemptions=dropped.redemptions()), "shops", "activity_logs", "redemptions")
-
-    events = (logins.unionByName(messages.registration_events(registered, new_shops))
-              .unionByName(link_events)).select(*messages.EVENT_COLUMNS)
+                   "staff", "shops")
+        parts.append(purges.select("request_id", "route", F.lit("purged").alias("outcome")))
+
+    new_shops = None
+    link_events = None
+    if "shops.create" in routes:
+        registered = shop_admin.register_shops(reqs, t.shops, t.staff)
+        parts.append(_tag(registered.outcomes, "shops.create"))
+        new_shops = settle.frame(registered.new_shops())
+        t = settle(t.replace(shops=t.shops.unionByName(new_shops.select(*t.shops.columns))), "shops")
+    if "shops.map_qr" in routes:
+        linked = shop_admin.link_qr_codes(reqs, t.shops)
+        parts.append(_tag(linked.outcomes, "shops.map_qr"))
+        link_events = messages.link_events(linked, t.shops)
+        t = settle(t.replace(shops=linked.shops()), "shops")
+    if "shops.delete" in routes:
+        dropped = shop_admin.delete_shops(reqs, t.staff, t.shops, t.activity_logs, t.redemptions)
+        parts.append(_tag(dropped.outcomes, "shops.delete"))
+        t = settle(t.replace(shops=dropped.shops(), activity_logs=dropped.activity_logs(),
+                             redemptions=dropped.redemptions()), "shops")
+
+    events = logins
+    if new_shops is not None:
+        events = events.unionByName(messages.registration_events(None, new_shops))
+    if link_events is not None:
+        events = events.unionByName(link_events)
+    events = events.select(*messages.EVENT_COLUMNS)
     t = t.replace(activity_logs=messages.append_activity(events, t.activity_logs))
-    outbox = messages.registration_messages(new_shops)
+    if new_shops is not None:
+        outbox = messages.registration_messages(new_shops)
+    else:
+        outbox = reqs.sparkSession.createDataFrame(
+            [], "request_id long, sms_type string, recipient string, related_id string, message string")
 
     handled = {"auth.login", "campaigns.create", "campaigns.update", "campaigns.expire",
                "campaigns.delete", "users.create", "users.update_me", "users.permissions",

@@ -64,6 +64,8 @@ def claim_batch_handler(spark: SparkSession, snapshot: str, state: str):
         write_batch(result.new_vouchers().drop("source_request_id"), state, "new_vouchers", batch_id)
         write_batch(result.outcomes, state, "claim_outcomes", batch_id)
         batch.unpersist()
+        # Everything this batch persisted is written now; free it before the next one.
+        spark.catalog.clearCache()
 
     return handle
 
@@ -86,6 +88,8 @@ def redemption_batch_handler(spark: SparkSession, snapshot: str, state: str):
                     batch_id)
         write_batch(result.outcomes, state, "redemption_outcomes", batch_id)
         batch.unpersist()
+        # Everything this batch persisted is written now; free it before the next one.
+        spark.catalog.clearCache()
 
     return handle
 

@@ -71,6 +71,8 @@ def expiry_batch_handler(spark: SparkSession, snapshot: str, state: str):
         write_batch(changed_c, state, "campaign_overrides", batch_id)
         write_batch(changed_v, state, "voucher_overrides", batch_id)
         write_batch(spark.createDataFrame([(as_of,)], SWEEPS), state, "sweeps", batch_id)
+        # Everything this batch persisted is written now; free it before the next one.
+        spark.catalog.clearCache()
 
     return handle
 

@@ -56,6 +56,8 @@ def trend_batch_handler(spark: SparkSession, state: str):
                         F.sum("redemptions").cast("long").alias("redemptions")))
         write_batch(newest, state, "voucher_days", batch_id)
         write_batch(changes, state, "day_changes", batch_id)
+        # Everything this batch persisted is written now; free it before the next one.
+        spark.catalog.clearCache()
 
     return handle
 

@@ -22,7 +22,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from promolake.session import build_session
-    session = build_session("local[4]", app_name="promolake-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="promolake-tests", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promolake-test-ckpt-"))
