@@ -26,12 +26,23 @@ from promolake.sources.tables import Tables, load_tables, read_table
 DAY_END = datetime(2024, 1, 31)
 
 
-def write_snapshot(spark: SparkSession, tables: Tables, folder: str) -> Tables:
-    """Write every table as ``<folder>/<name>.parquet`` and return the re-read version."""
+def write_snapshot(spark: SparkSession, tables: Tables, folder: str,
+                   changed: tuple[str, ...] | None = None) -> Tables:
+    """Write tables as ``<folder>/<name>.parquet`` and return the re-read version.
+
+    With ``changed`` only those tables are written; the others are already
+    reads of an earlier written version and are passed on untouched, so a
+    stage never rewrites a large table it did not change.
+    """
+    out = {}
     for name, df in tables.items():
-        df.select(*SNAPSHOT_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
-            join_path(folder, f"{name}.parquet"))
-    return load_tables(spark, folder, [n for n, _ in tables.items()])
+        if changed is not None and name not in changed:
+            out[name] = df
+            continue
+        path = join_path(folder, f"{name}.parquet")
+        df.select(*SNAPSHOT_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+        out[name] = spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(path)
+    return Tables(**out)
 
 
 def _counts(df: DataFrame, job: str) -> DataFrame:
@@ -53,7 +64,8 @@ def daily_lifecycle_run(spark: SparkSession, snapshot: str, feeds: str, folder:
     claim_msgs = messages.claim_messages(claims)
     claim_out.write.mode("overwrite").parquet(join_path(folder, "outcomes", "claims"))
     claim_msgs.write.mode("overwrite").parquet(join_path(folder, "outbox", "claims"))
-    t = write_snapshot(spark, t.replace(vouchers=claims.vouchers()), join_path(folder, "stage-1"))
+    t = write_snapshot(spark, t.replace(vouchers=claims.vouchers()), join_path(folder, "stage-1"),
+                       changed=("vouchers",))
 
     scans = redeem_vouchers(read_table(spark, feeds, "redemption_requests"), t.shops, t.vouchers,
                             t.redemptions, seed=seed)
@@ -61,12 +73,13 @@ def daily_lifecycle_run(spark: SparkSession, snapshot: str, feeds: str, folder:
     messages.redemption_messages(scans).write.mode("overwrite").parquet(
         join_path(folder, "outbox", "redemptions"))
     t = write_snapshot(spark, t.replace(vouchers=scans.vouchers(), redemptions=scans.redemptions()),
-                       join_path(folder, "stage-2"))
+                       join_path(folder, "stage-2"), changed=("vouchers", "redemptions"))
 
     office = apply_api_requests(read_table(spark, feeds, "api_requests"), t)
     office.outcomes.write.mode("overwrite").parquet(join_path(folder, "outcomes", "back_office"))
     office.outbox.write.mode("overwrite").parquet(join_path(folder, "outbox", "shops"))
-    t = write_snapshot(spark, office.tables, join_path(folder, "stage-3"))
+    t = write_snapshot(spark, office.tables, join_path(folder, "stage-3"),
+                       changed=("campaigns", "staff", "shops", "vouchers", "redemptions", "activity_logs"))
 
     swept = campaign_admin.auto_expire(t.campaigns, t.vouchers, as_of)
     final = write_snapshot(spark, t.replace(campaigns=swept.campaigns, vouchers=swept.vouchers),
