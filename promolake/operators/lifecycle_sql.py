@@ -324,3 +324,43 @@ QUERIES.update({
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "purge_old_claims": PURGE_OLD_CLAIMS_SQL,
 })
+
+
+# ---------------------------------------------------------------- redemptions
+
+REDEEM_VOUCHERS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, voucher_code, shop_slug FROM redemption_requests),
+s AS (SELECT qr_slug, min(shop_id) AS shop_id FROM shops GROUP BY qr_slug),
+vr AS (SELECT * FROM (SELECT v.*, row_number() OVER (PARTITION BY voucher_code ORDER BY id) AS rn
+                      FROM vouchers v) WHERE rn = 1),
+j AS (SELECT r.request_id, r.ts, s.qr_slug, s.shop_id, vr.id AS vid, vr.claim_id,
+             CASE WHEN coalesce(r.voucher_code, '') = '' OR coalesce(r.shop_slug, '') = '' THEN 'missing_fields'
+                  WHEN s.qr_slug IS NULL THEN 'shop_not_found'
+                  WHEN vr.id IS NULL THEN 'voucher_not_found'
+                  WHEN vr.claim_status = 'redeemed' THEN 'already_redeemed'
+                  WHEN vr.claim_status = 'expired' OR vr.expiry_status = 'expired' THEN 'expired'
+                  WHEN vr.claim_status = 'disabled' THEN 'disabled' END AS stage
+      FROM r LEFT JOIN s ON s.qr_slug = r.shop_slug LEFT JOIN vr ON vr.voucher_code = r.voucher_code),
+f AS (SELECT vid, min((ts, request_id)) AS first FROM j WHERE stage IS NULL GROUP BY vid),
+o AS (SELECT j.request_id, j.ts,
+             coalesce(j.stage, CASE WHEN (j.ts, j.request_id) = f.first THEN 'redeemed'
+                                    ELSE 'already_redeemed' END) AS outcome,
+             coalesce(j.stage, '') NOT IN ('missing_fields', 'shop_not_found') AS found_shop,
+             j.claim_id, j.shop_id
+      FROM j LEFT JOIN f ON f.vid = j.vid)
+"""
+
+REDEEM_VOUCHERS_OUTCOMES_SQL = REDEEM_VOUCHERS_SQL + """
+SELECT request_id, outcome, CASE WHEN found_shop THEN claim_id END AS claim_id,
+       CASE WHEN found_shop THEN shop_id END AS shop_id
+FROM o
+"""
+
+REDEMPTION_OUTCOMES_DAILY_SQL = REDEEM_VOUCHERS_SQL + """
+SELECT CAST(ts AS DATE) AS day, outcome, count(DISTINCT request_id) AS requests FROM o GROUP BY 1, 2
+"""
+
+QUERIES.update({
+    "redeem_vouchers": REDEEM_VOUCHERS_OUTCOMES_SQL,
+    "redemption_outcomes_daily": REDEMPTION_OUTCOMES_DAILY_SQL,
+})

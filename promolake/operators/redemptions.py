@@ -137,3 +137,10 @@ def redeem_vouchers(requests: DataFrame, shops: DataFrame, vouchers: DataFrame,
         "__owner_mobile", "__code", "__shop_name")
     return RedemptionResult(outcomes=outcomes, accepted=accepted, vouchers_before=vouchers,
                             redemptions_before=redemptions, seed=seed)
+
+
+def redemption_outcomes_daily(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Shop scans per (day of ts, outcome): failed lookups, spent or expired vouchers, sales."""
+    days = distinct_requests(requests).select("request_id", F.to_date("ts").alias("day"))
+    return (outcomes.join(days, "request_id")
+            .groupBy("day", "outcome").agg(F.countDistinct("request_id").alias("requests")))

@@ -536,3 +536,9 @@ def stream_api_requests(spark, path):
     from promolake.streaming.backoffice import run_office_stream
     state = join_path(new_work_dir(spark, "office-stream"), "state")
     return run_office_stream(spark, path, path, state, file_glob="api_requests.parquet")
+
+
+def redemption_outcomes_daily(spark, path):
+    """Shop scans of the feed per day and outcome."""
+    from promolake.operators.redemptions import redemption_outcomes_daily as daily
+    return daily(_redemptions(spark, path).outcomes, _t(spark, path, "redemption_requests"))

@@ -85,3 +85,12 @@ def test_purge_records_cascades_along_references(spark, sf01):
                              "campaign_id", "left_semi").count() == 0
     assert gone["vouchers"] == t.vouchers.count() - new.vouchers.count()
     assert gone["redemptions"] == t.redemptions.count() - new.redemptions.count()
+
+
+@pytest.mark.parametrize("name,feed", [("claim_outcomes_daily", "claim_requests"),
+                                       ("redemption_outcomes_daily", "redemption_requests")])
+def test_daily_outcomes_cover_every_request(spark, sf01, name, feed):
+    out = getattr(runs, name)(spark, sf01)
+    total = out.agg(F.sum("requests")).first()[0]
+    assert total == read_table(spark, sf01, feed).select("request_id").distinct().count()
+    assert out.count() == out.select("day", "outcome").distinct().count()
