@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolake.llm import byte_pairs, quality_rules, sharding, token_counts
+from promolake.llm import (byte_pairs, contamination, quality_model, quality_rules, sharding, token_counts, token_files,
+                           toxicity)
 from promolake.llm.texts import read_documents, tokenizer_bytes
+from promolake.session import new_work_dir
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it is over a context of 4,096 tokens."""
     return token_counts.count_tokens(read_documents(spark, folder), tokenizer_bytes("piece_bpe_32k.model"))
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document in the token files written for the corpus."""
+    return token_files.document_digests(
+        read_documents(spark, folder), tokenizer_bytes("byte_bpe_50k.json"), tokenizer_bytes("byte_bpe_50k.tiktoken"),
+        new_work_dir(spark, "token-files"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that stand in benchmark items."""
+    return contamination.contamination(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    return toxicity.score_toxicity(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document, from the labels outside the held-out fold."""
+    return quality_model.score_quality(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
