@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from promolake.llm import (byte_pairs, contamination, quality_model, quality_rules, sharding, token_counts, token_files,
-                           toxicity)
+from promolake.llm import (byte_pairs, contamination, quality_model, quality_rules, repeats, sharding, similar_sets,
+                           token_counts, token_files, toxicity)
 from promolake.llm.texts import read_documents, tokenizer_bytes
 from promolake.session import new_work_dir
 
@@ -50,3 +51,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality of every document, from the labels outside the held-out fold."""
     return quality_model.score_quality(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    cut = repeats.cut_repeats(read_documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shingle count and the smallest document that near copies lead to."""
+    return similar_sets.similar_texts(read_documents(spark, folder))

@@ -48,6 +48,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+class StringNames:
+    """Fingerprints of the strings in a buffer of a segment at most, by start and length."""
+
+    def __init__(self, buffer: np.ndarray):
+        self.sums = np.zeros(len(buffer) + 1, np.uint64)
+        np.cumsum(_CODES[buffer] * _UP[: len(buffer)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return mix((self.sums[starts + lengths] - self.sums[starts]) * _DOWN[starts] + lengths.astype(np.uint64))
+
+    def everywhere(self, length: int) -> np.ndarray:
+        """Of all strings of one length, by their start."""
+        sums = self.sums[length:] - self.sums[:-length]
+        return mix(sums * _DOWN[: len(sums)] + np.uint64(length))
+
+
 @dataclass
 class Words:
     """Hash and start byte of each word, and where each text's words begin."""
