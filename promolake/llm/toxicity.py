@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from promolake.llm.labelled import fold, training_texts
 from promolake.llm.texts import byte_rows, slices
-from promolake.llm.word_hashes import ALNUM, words_of
+from promolake.llm.word_hashes import ALNUM, stems_of, words_of
 
 SAMPLE_ROWS = 12_000    # labelled documents to learn from
 SAMPLE_BYTES = 30_000   # length up to which one is learned from
 BUCKET_BITS = 18        # word weights, by hash
-MIN_DOCUMENTS = 4       # a word in fewer of the sample's documents has no weight
+STEMS = (4, 6)          # bytes of word beginnings that have weights too, for words not seen in training
+SIGNAL = 4.0            # standard errors by which a word must be commoner in toxic documents to get a weight
 EPOCHS = 200
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
@@ -35,7 +36,7 @@ STOPS[list(b".!?\n")] = True
 
 @dataclass
 class Sentences:
-    """Word buckets with the first word of each sentence, and the first sentence of each text."""
+    """Buckets of each word and its stems, with the first word of each sentence, and the first sentence of each text."""
 
     words: np.ndarray
     firsts: np.ndarray
@@ -45,7 +46,8 @@ class Sentences:
 
 def sentences_of(texts: list[bytes]) -> Sentences:
     words = words_of(texts, ALNUM)
-    buckets = (words.hashes & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
+    hashes = np.stack([words.hashes, *stems_of(texts, words, ALNUM, STEMS)], 1)
+    buckets = (hashes & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
     ended = np.cumsum(STOPS[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)], dtype=np.int32)[words.starts]
     firsts = np.flatnonzero(np.diff(ended, prepend=-1))
     bounds = np.searchsorted(firsts, words.bounds)
@@ -67,7 +69,7 @@ class Model:
     bias: float
 
     def logits(self, found: Sentences) -> np.ndarray:
-        return _sums(self.weights[found.words], np.append(found.firsts, len(found.words))) + self.bias
+        return _sums(self.weights[found.words].sum(axis=1), np.append(found.firsts, len(found.words))) + self.bias
 
     def score(self, found: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each text by noisy-or, and of each sentence."""
@@ -83,10 +85,15 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model:
     counts = np.diff(np.append(found.firsts, len(found.words)))
     sentence = np.repeat(np.arange(len(found.firsts)), counts)
     document = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
-    pairs = np.unique(document[sentence] * (1 << BUCKET_BITS) + found.words)
-    known = np.bincount(pairs & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS) >= MIN_DOCUMENTS
-    kept = known[found.words]
-    vocabulary, words = np.unique(found.words[kept], return_inverse=True)
+    sentence = np.repeat(sentence, found.words.shape[1])
+    pairs = np.unique(document[sentence] * (1 << BUCKET_BITS) + found.words.ravel())
+    bucket, marked = pairs & ((1 << BUCKET_BITS) - 1), labels[pairs >> BUCKET_BITS] > 0
+    toxic, clean = (np.bincount(bucket[side], minlength=1 << BUCKET_BITS) for side in (marked, ~marked))
+    n_toxic, n_clean = (labels > 0).sum(), (labels <= 0).sum()
+    share = (toxic + clean + 1) / (len(labels) + 2)
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    kept = (toxic / n_toxic - clean / n_clean > SIGNAL * error)[found.words.ravel()]
+    vocabulary, words = np.unique(found.words.ravel()[kept], return_inverse=True)
     sentence, n = sentence[kept], len(found.firsts)
     parameters = np.zeros(len(vocabulary) + 1)  # the last is the bias
     parameters[-1] = -6.0
@@ -94,11 +101,10 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model:
     for step in range(1, EPOCHS + 1):
         logits = np.clip(np.bincount(sentence, parameters[words], n) + parameters[-1], -30, 30)
         clean = _sums(np.logaddexp(0, logits), found.bounds)  # -log of the chance that no sentence is toxic
-        toxic = np.maximum(-np.expm1(-clean), 1e-6)
-        pull = np.where(labels > 0, -np.exp(-clean) / toxic, 1.0)
+        pull = np.where(labels > 0, -np.exp(-clean) / np.maximum(-np.expm1(-clean), 1e-6), 1.0)
         slope = pull[document] / (1 + np.exp(-logits)) / len(texts)
         gradient = np.append(np.bincount(words, slope[sentence], len(vocabulary)), slope.sum())
-        gradient[:-1] += 1e-5 * parameters[:-1]
+        gradient[:-1] += 1e-4 * parameters[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         parameters -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)

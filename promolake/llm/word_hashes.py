@@ -129,3 +129,16 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_BASE) + hashes[k:k + n]
     return mix(total)
+
+
+def stems_of(texts: list[bytes], words: Words, word_bytes: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """Hash of each word's first bytes, for each of a few lengths; a shorter word gives its own."""
+    joined = np.concatenate([LOWER[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)], np.full(max(lengths), 10, np.uint8)])
+    total, inside, found = np.zeros(len(words.starts), np.uint64), np.ones(len(words.starts), bool), []
+    for at in range(max(lengths)):
+        letters = joined[words.starts + at]
+        inside &= word_bytes[letters]
+        total = total * np.uint64(_BASE) + np.where(inside, _CODES[letters], np.uint64(0))
+        if at + 1 in lengths:
+            found.append(mix(total + np.uint64(at)))
+    return found
