@@ -11,8 +11,8 @@ threshold. The join never lists the pairs of a group:
    shingles. The number of a text's shingles in the union bounds what it can
    share with any member, so only groups that reach the threshold are opened.
 
-Two similar texts must share one of their few rarest shingles, whatever the
-order of rarity, and every such pair is either in one group or tested in 3.
+Two similar texts must share one of their few rarest shingles, and every such
+pair is either in one group or tested in 3.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolake.llm.components import components
@@ -31,14 +31,8 @@ from promolake.llm.word_hashes import SPACED, mix, runs, words_of
 WORDS = 5              # of a shingle
 PERCENT = 80           # least similarity of linked texts
 COUNTED = 0.3          # part of all shingles, by fingerprint, whose texts are counted
-GROUPING_ROUNDS = 3    # later links are found all the same, through the matrix
-COMMON_TEXTS = 30      # shingles of more texts may be put last in the order of rarity
-COMMON_SHINGLES = 100_000  # most that are: the list goes to every task
-
-
-def least_shared(n: int, percent: int = PERCENT) -> int:
-    """Shingles that a set of ``n`` shares at least with any set it links with."""
-    return -(-percent * n // 100)
+GROUPING_ROUNDS = 2    # later links are found all the same, through the matrix
+BOUNDING = 0.4         # part of a text's shingles, rarest first, that is looked up in the matrix
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -82,29 +76,18 @@ def linkable(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return sizes, left.select("key").distinct()
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, shingle): of each set the rarest, one of which any linked set has among its own rarest."""
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") > COMMON_TEXTS)
-    common = np.array([r.shingle for r in counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()], np.int64)
-    shared = sets.sparkSession.sparkContext.broadcast(common)  # from most to least common
+def rarest_first(sets: DataFrame) -> DataFrame:
+    """(key, n, ranked): the shingles of each set, those in the fewest sets first."""
+    every = sets.select("key", F.explode("shingles").alias("shingle"))
+    counts = settled(every.groupBy("shingle").count(), "shingle-counts")
+    return (every.join(counts, "shingle").groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
+            .select("key", F.size("ranked").alias("n"), F.col("ranked.shingle").alias("ranked")))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_value = np.argsort(shared.value)
-        values = shared.value[by_value]
-        for batch in batches:
-            chosen = []
-            for shingles in batch.column(1):
-                s = shingles.values.to_numpy()
-                rank = np.zeros(len(s), np.int64)
-                if len(values):
-                    at = np.minimum(np.searchsorted(values, s), len(values) - 1)
-                    rank = np.where(values[at] == s, len(values) - by_value[at], 0)
-                chosen.append(s[np.lexsort((s, rank))[: len(s) - least_shared(len(s), percent) + 1]].view(np.uint64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(chosen)], ["key", "rare"])
 
-    kind = sets.schema["key"].dataType.simpleString()
-    return (sets.select("key", "shingles").mapInArrow(pick, f"key {kind}, rare array<long>")
-            .select("key", F.explode("rare").alias("shingle")))
+def first_shingles(ranked: DataFrame, count: Column) -> DataFrame:
+    """(key, n, shingle): the ``count`` rarest of each set."""
+    return ranked.select("key", "n", F.explode(F.slice("ranked", F.lit(1), count.cast("int"))).alias("shingle"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,7 +114,7 @@ def _grouped(rare: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return rare.withColumn("group", F.col("key"))
     return (rare.join(groups.withColumnRenamed("node", "key"), "key", "left")
-            .select("key", "shingle", F.coalesce("component", "key").alias("group")))
+            .select(*rare.columns, F.coalesce("component", "key").alias("group")))
 
 
 def partition_similar(rare: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,9 +123,9 @@ def partition_similar(rare: DataFrame, sets: DataFrame, percent: int) -> DataFra
     for turn in range(GROUPING_ROUNDS):
         rows = settled(_grouped(rare, groups), "grouped")
         chance = F.xxhash64("key", F.lit(turn))
-        pivots = (rows.groupBy("shingle").agg(F.min(F.struct("group", chance.alias("chance"), "key")).alias("pivot"), F.max("group").alias("last"))
-                  .where(F.col("pivot.group") < F.col("last"))
-                  .select("shingle", F.col("pivot.key").alias("b"), F.col("pivot.group").alias("to")))
+        pivots = settled(rows.groupBy("shingle").agg(F.min(F.struct("group", chance.alias("chance"), "key")).alias("pivot"), F.max("group").alias("last"))
+                         .where(F.col("pivot.group") < F.col("last"))
+                         .select("shingle", F.col("pivot.key").alias("b"), F.col("pivot.group").alias("to")), "pivots")
         pairs = (rows.join(pivots, "shingle").where(F.col("group") != F.col("to")).groupBy(F.col("key").alias("a"), "b").count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         new = settled(linked(pairs, sets, percent), "links")
@@ -153,20 +136,24 @@ def partition_similar(rare: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return links
 
 
-def open_groups(rare: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def open_groups(ranked: DataFrame, rare: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All links between texts of different groups, by the token-group matrix."""
-    rows = settled(_grouped(rare, groups), "grouped")
-    between = rows.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last").select("shingle")
-    rows = settled(rows.join(between, "shingle", "left_semi"), "between-groups")
-    columns = rows.select("shingle", F.col("group").alias("to")).distinct()
-    asked = settled(rows.join(columns, "shingle").where(F.col("to") < F.col("group")).select("key", "to").distinct(), "asked-groups")
-    # The union of each asked group's sets, and how much of the asking text it holds.
-    every = sets.select("key", F.explode("shingles").alias("shingle"))
+    rows = _grouped(rare, groups)
+    between = settled(rows.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+                      .where("first < last").select("shingle"), "between-groups")
+    rows = settled(rows.join(between, "shingle", "left_semi").select("key", "n", "group", "shingle"), "grouped")
+    columns = rows.groupBy("shingle", F.col("group").alias("to")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    alike = (F.col("high") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("low") * percent)
+    asked = settled(rows.join(settled(columns, "matrix-columns"), "shingle").where((F.col("to") < F.col("group")) & alike)
+                    .select("key", "to").distinct(), "asked-groups")
+    # With fewer of its rarest shingles in the union, a text misses too many whatever the others are.
+    bounding = F.ceil(F.col("n") * BOUNDING)
+    some = first_shingles(ranked, bounding)
+    every = ranked.select("key", F.explode("ranked").alias("shingle"))
     matrix = (_grouped(every, groups).select(F.col("group").alias("to"), "shingle")
               .join(asked.select("to").distinct(), "to", "left_semi").distinct())
-    bound = every.join(asked, "key").join(matrix, ["to", "shingle"]).groupBy("key", "to").agg(F.count("*").alias("held"))
-    sizes = sets.select("key", F.size("shingles").alias("n"))
-    open_to = settled(bound.join(sizes, "key").where(F.col("held") * 100 >= F.col("n") * percent).select("key", "to"), "open-groups")
+    held = (some.join(asked, "key").join(matrix, ["to", "shingle"]).groupBy("key", "n", "to").agg(F.count("*").alias("held")))
+    open_to = settled(held.where((F.col("held") + F.col("n") - bounding) * 100 >= F.col("n") * percent).select("key", "to"), "open-groups")
     members = rows.select(F.col("key").alias("b"), F.col("group").alias("to"), "shingle")
     pairs = (rows.select("key", "shingle").join(open_to, "key").join(members, ["to", "shingle"])
              .select(F.col("key").alias("a"), "b").distinct())
@@ -187,11 +174,12 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", percen
     # Equal sets are compared once.
     first = settled(scanned.groupBy("name", "n").agg(F.min("key").alias("first")), "equal-sets")
     sets = settled(scanned.join(first.select(F.col("first").alias("key"), "name", "n"), ["key", "name", "n"], "left_semi").select("key", "shingles"), "distinct-sets")
-    rare = rare_shingles(sets, percent)
-    shared = rare.groupBy("shingle").count().where("count > 1").select("shingle")
-    rare = settled(rare.join(shared, "shingle", "left_semi").select("key", "shingle"), "rare-shingles")
+    ranked = settled(rarest_first(sets), "ranked-shingles")
+    rare = first_shingles(ranked, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    shared = settled(rare.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
+    rare = settled(rare.join(shared, "shingle", "left_semi").select("key", "n", "shingle"), "rare-shingles")
     links = partition_similar(rare, sets, percent)
-    links = links.union(open_groups(rare, sets, components(links), percent))
+    links = links.union(open_groups(ranked, rare, sets, components(links), percent))
     copies = scanned.join(first, ["name", "n"]).where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
     found = components(links.union(copies)).withColumnRenamed("node", "key")
     return (sizes.join(found, "key", "left")
