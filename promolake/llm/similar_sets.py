@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolake.llm.components import components
-from promolake.llm.texts import byte_rows, settled, slices
+from promolake.llm.texts import byte_rows, settled, slices, squeezed
 from promolake.llm.word_hashes import SPACED, mix, runs, words_of
 
 WORDS = 5              # of a shingle
@@ -49,15 +50,20 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, arrays)]), flat).cast(pa.list_(pa.int64()))
 
 
-def _scan(df: DataFrame, part: float) -> DataFrame:
-    """(key, n, name, shingles): size and fingerprint of each set, and its shingles in the lowest ``part`` of all."""
+def _scan(df: DataFrame, part: float, packed: bool = False) -> DataFrame:
+    """(key, n, name, shingles): size and fingerprint of each set, and its shingles in the lowest ``part`` of all.
+
+    The second column of ``df`` is the text, or with ``packed`` the compressed text.
+    """
     top = np.uint64(min(int(part * 2**64), 2**64 - 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
-                sets = list(shingle_sets(byte_rows(rows)))
+                texts = byte_rows(rows, rows.schema.names[1])
+                sets = list(shingle_sets(list(map(unpack, texts)) if packed else texts))
                 sums = np.array([mix(s * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(map(len, sets), pa.int64()), pa.array(sums.view(np.int64)),
@@ -68,10 +74,10 @@ def _scan(df: DataFrame, part: float) -> DataFrame:
 
 def linkable(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Sizes (key, n) of all texts, and the keys of those with enough shingles that may stand elsewhere."""
-    scanned = settled(_scan(texts, COUNTED), "shingles")
+    scanned = _scan(texts, COUNTED)
     single = (scanned.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count("*").alias("texts"), F.min("key").alias("key")).where("texts = 1").groupBy("key").agg(F.count("*").alias("own")))
-    sizes = scanned.select("key", "n")
+    sizes = settled(_scan(texts, 0.0).select("key", "n"), "set-sizes")
     left = sizes.where("n > 0").join(single, "key", "left").where((F.col("n") - F.coalesce("own", F.lit(0))) * 100 >= F.col("n") * percent)
     return sizes, left.select("key").distinct()
 
@@ -170,7 +176,7 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", percen
     """
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sizes, left = linkable(texts, percent)
-    scanned = settled(_scan(texts.join(left, "key"), 1.0), "shingle-sets")
+    scanned = settled(_scan(squeezed(texts).join(left, "key"), 1.0, packed=True), "shingle-sets")
     # Equal sets are compared once.
     first = settled(scanned.groupBy("name", "n").agg(F.min("key").alias("first")), "equal-sets")
     sets = settled(scanned.join(first.select(F.col("first").alias("key"), "name", "n"), ["key", "name", "n"], "left_semi").select("key", "shingles"), "distinct-sets")

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from promolake.session import new_work_dir
@@ -50,3 +51,17 @@ def slices(texts: list[bytes], limit: int = 1 << 20) -> Iterator[tuple[int, int]
         size += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def squeezed(df: DataFrame, text: str = "text") -> DataFrame:
+    """The table with its text column compressed as binary ``packed``, at half the size for a shuffle; null becomes empty."""
+    rest = df.drop(text)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "packed binary"])
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            packed = pa.array(map(pack, byte_rows(batch, text)), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], [*batch.schema.names[:-1], "packed"])
+
+    return df.select(*rest.columns, text).mapInArrow(squeeze, schema)

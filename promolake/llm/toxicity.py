@@ -77,30 +77,49 @@ class Model:
         return -np.expm1(-_sums(np.logaddexp(0, logits), found.bounds)), 1 / (1 + np.exp(-logits))
 
 
-def train(texts: list[bytes], labels: np.ndarray) -> Model:
-    """Fit word weights to document labels through the noisy-or, with Adam on all texts at once."""
-    found = sentences_of(texts)
-    if not len(found.words) or labels.min() == labels.max():
-        return Model(np.zeros(1 << BUCKET_BITS, np.float32), -10.0 if not len(labels) or labels.max() == 0 else 0.0)
+def _owners(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each sentence and the sentence of each word."""
     counts = np.diff(np.append(found.firsts, len(found.words)))
-    sentence = np.repeat(np.arange(len(found.firsts)), counts)
-    document = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
-    sentence = np.repeat(sentence, found.words.shape[1])
-    pairs = np.unique(document[sentence] * (1 << BUCKET_BITS) + found.words.ravel())
-    bucket, marked = pairs & ((1 << BUCKET_BITS) - 1), labels[pairs >> BUCKET_BITS] > 0
-    toxic, clean = (np.bincount(bucket[side], minlength=1 << BUCKET_BITS) for side in (marked, ~marked))
-    n_toxic, n_clean = (labels > 0).sum(), (labels <= 0).sum()
-    share = (toxic + clean + 1) / (len(labels) + 2)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    kept = (toxic / n_toxic - clean / n_clean > SIGNAL * error)[found.words.ravel()]
-    vocabulary, words = np.unique(found.words.ravel()[kept], return_inverse=True)
-    sentence, n = sentence[kept], len(found.firsts)
+    return np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds)), np.repeat(np.arange(len(counts)), counts)
+
+
+def telling_words(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
+    """For each bucket, whether its words are clearly commoner in toxic texts."""
+    size = 1 << BUCKET_BITS
+    seen = np.zeros((2, size))
+    for start, stop in slices(texts):
+        found = sentences_of(texts[start:stop])
+        document, sentence = _owners(found)
+        pairs = np.unique(document[sentence][:, None] * size + found.words)
+        for side in (0, 1):
+            seen[side] += np.bincount(pairs[labels[start + pairs // size] == side] % size, minlength=size)
+    clean, toxic = (labels == 0).sum(), (labels == 1).sum()
+    share = (seen.sum(axis=0) + 1) / (len(labels) + 2)
+    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    return seen[1] / toxic - seen[0] / clean > SIGNAL * error
+
+
+def train(texts: list[bytes], labels: np.ndarray) -> Model:
+    """Fit word weights to document labels (0 or 1) through the noisy-or, with Adam on all texts at once."""
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
+    if not len(labels) or labels.min() == labels.max():
+        return Model(weights, 0.0 if len(labels) and labels[0] else -10.0)
+    known, parts, n = telling_words(texts, labels), [], 0
+    for start, stop in slices(texts):
+        found = sentences_of(texts[start:stop])
+        document, sentence = _owners(found)
+        kept = known[found.words]
+        parts.append((document + start, np.broadcast_to(sentence[:, None] + n, kept.shape)[kept], found.words[kept]))
+        n += len(document)
+    document, sentence, words = map(np.concatenate, zip(*parts))
+    bounds = np.searchsorted(document, np.arange(len(texts) + 1))
+    vocabulary, words = np.unique(words, return_inverse=True)
     parameters = np.zeros(len(vocabulary) + 1)  # the last is the bias
     parameters[-1] = -6.0
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, EPOCHS + 1):
         logits = np.clip(np.bincount(sentence, parameters[words], n) + parameters[-1], -30, 30)
-        clean = _sums(np.logaddexp(0, logits), found.bounds)  # -log of the chance that no sentence is toxic
+        clean = _sums(np.logaddexp(0, logits), bounds)  # -log of the chance that no sentence is toxic
         pull = np.where(labels > 0, -np.exp(-clean) / np.maximum(-np.expm1(-clean), 1e-6), 1.0)
         slope = pull[document] / (1 + np.exp(-logits)) / len(texts)
         gradient = np.append(np.bincount(words, slope[sentence], len(vocabulary)), slope.sum())
@@ -108,7 +127,6 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model:
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         parameters -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
     weights[vocabulary] = parameters[:-1]
     return Model(weights, float(parameters[-1]))
 
