@@ -87,7 +87,7 @@ ROUTE_ROLES = {
     "campaigns.update": MARKETING_STAFF,
     "campaigns.expire": MARKETING_STAFF,
     "campaigns.delete": MARKETING_STAFF,
-    "users.update_me": STAFF_ROLES,
+    "users.update_me": [*STAFF_ROLES, "rep"],  # whoever is signed in, accounts not yet migrated too
     "users.create": MANAGERS,
     "users.permissions": MANAGERS,
     "users.delete": MANAGERS,

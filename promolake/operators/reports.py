@@ -417,14 +417,14 @@ def redemption_latency_quantiles(redemptions: DataFrame, vouchers: DataFrame,
     """Median and 90th percentile of claim-to-redemption hours per campaign.
 
     Uses Spark's mergeable quantile summaries; the rank error is at most
-    n / ``accuracy``.
+    n / ``accuracy``. ``n`` counts all pairs; those without a claim time have no latency.
     """
     r = (redemptions.filter((F.col("final_status") == "redeemed") & F.col("redeemed_at").isNotNull())
          .select("claim_id", "redeemed_at"))
     v = vouchers.select("claim_id", "campaign_id", "created_at")
     pairs = r.join(v, "claim_id").withColumn(
         "latency", (epoch_micros("redeemed_at") - epoch_micros("created_at")) / F.lit(3_600_000_000))
-    agg = pairs.filter(F.col("latency").isNotNull()).groupBy("campaign_id").agg(
+    agg = pairs.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("latency", [0.5, 0.9], accuracy).alias("__q"))
     return agg.select("campaign_id", "n", F.col("__q")[0].alias("p50_hours"),

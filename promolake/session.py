@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -54,13 +55,16 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session. Only when nothing is configured (local runs and
-    tests) is a fresh local folder created and registered.
+    Read from the session. When nothing is configured, a local run gets a
+    fresh local folder; on a cluster, whose machines could not see each
+    other's files there, that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             current = tempfile.mkdtemp(prefix="promolake-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir()
