@@ -13,30 +13,42 @@ from promolake.llm import byte_pairs, contamination, quality_rules, repeats, sim
 from promolake.llm.texts import settled, tokenizer_bytes
 
 
+ROW = "__row"  # names a row from the first stage on: ids of documents may be null or repeated
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number each; they are written first, as a second read could number them otherwise."""
+    return docs if ROW in docs.columns else settled(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality_rules.apply_rules(docs.select(F.struct("*").alias("row"), "text")).where("kept").select("row.*")
+    """Drop documents that the quality rules reject, and number the others."""
+    kept = quality_rules.apply_rules(docs.select(F.struct("*").alias("row"), "text")).where("kept").select("row.*")
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    extra = similar_sets.similar_texts(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies; one without an id only if none has any."""
+    docs = numbered(docs)
+    groups = similar_sets.similar_texts(docs, ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in several places out of every text; null texts become empty."""
-    cut = repeats.cut_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    # Rows that share an id are joined with one text each.
-    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
-    return (cut.join(rest, F.col("doc_id").eqNullSafe(F.col("id"))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    docs = numbered(docs)
+    cut = repeats.cut_repeats(docs, ROW, whole_characters=True).select(ROW, F.col("kept").cast("string").alias("text"))
+    return (cut.join(docs.drop("text", "n_chars"), ROW).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    found = contamination.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    found = contamination.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW)
+    return docs.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

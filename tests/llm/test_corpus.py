@@ -14,6 +14,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from promolake.llm import (byte_pairs, contamination, quality_model, quality_rules, repeats, sharding, similar_sets,
                            token_counts, token_files, toxicity)
 from promolake.llm.texts import tokenizer_bytes
@@ -167,3 +168,16 @@ def test_learned_scores_hold_on_unseen_documents(spark, empty, score, label, mar
     assert len(got) == 902 and all(0 <= r.score <= 1 for r in got)
     assert sum(a == b for a, b in held) > 0.95 * len(held)
     assert score(empty, labels).count() == 0 and score(docs, labels.limit(0)).count() == 902
+
+
+def test_pipeline_keeps_one_copy_whatever_the_ids(spark, tmp_path):
+    once, twice, unnamed, item = ("the and " * 3 + prose(seed, 80) for seed in range(20, 24))
+    rows = [(1, once), (2, twice), (2, twice), (None, unnamed), (None, unnamed), (None, item), (3, unnamed + " end")]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = {(r.doc_id, r.decoded_sha256) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert left == {(k, hashlib.sha256(t.encode()).hexdigest()) for k, t in [(1, once), (2, twice), (3, unnamed + " end")]}
+    unnumbered = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(r.text for r in unnumbered.collect()) == sorted([once, twice, item, unnamed + " end"])
