@@ -2,16 +2,21 @@
 
 ``path`` is a folder holding one Parquet file per table (``vouchers.parquet``,
 ``campaigns.parquet`` …). Jobs read only the tables they need, with declared
-schemas, and return the lazy result; the caller decides where it goes.
+schemas. Reports return the lazy result; the caller decides where it goes.
+Lifecycle steps write the tables they change, their outcomes and their messages
+to a run folder and return rows read back from there.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolake.operators import columns, reports, views
 from promolake.operators.requests import body_field, distinct_requests
+from promolake.plans.published import publish, step
 from promolake.sources.tables import read_table
 
 
@@ -277,7 +282,11 @@ def _claims(spark, path):
 
 
 def claim_vouchers(spark, path):
-    return _claims(spark, path).outcomes
+    from promolake.operators.messages import claim_messages
+    claims = _claims(spark, path)
+    claims = replace(claims, minted=step(claims.minted, "minted-claims"))
+    return publish(spark, "claim-vouchers", "outcomes", vouchers=claims.vouchers(), outbox=claim_messages(claims),
+                   outcomes=claims.outcomes)
 
 
 def claim_outcomes_daily(spark, path):
@@ -295,19 +304,25 @@ def _redemptions(spark, path):
 
 
 def redeem_vouchers(spark, path):
-    return _redemptions(spark, path).outcomes
+    from promolake.operators.messages import redemption_messages
+    scans = _redemptions(spark, path)
+    scans = replace(scans, accepted=step(scans.accepted, "accepted-scans"))
+    return publish(spark, "redeem-vouchers", "outcomes", vouchers=scans.vouchers(), redemptions=scans.redemptions(),
+                   outbox=redemption_messages(scans), outcomes=scans.outcomes)
 
 
 # ---------------------------------------------------------------- campaign administration
 
 def create_campaigns(spark, path):
     from promolake.operators.campaign_admin import create_campaigns as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns"))
+    return publish(spark, "create-campaigns", "outcomes", campaigns=out.campaigns(), outcomes=out.outcomes)
 
 
 def patch_campaigns(spark, path):
     from promolake.operators.campaign_admin import patch_campaigns as run
-    out = run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns")).campaigns
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns"))
+    out = publish(spark, "patch-campaigns", "campaigns", campaigns=out.campaigns, outcomes=out.outcomes)
     return out.select("id", "campaign_id", "campaign_name", "status", "end_date", "description",
                       "voucher_limit", "budget", "updated_at")
 
@@ -315,20 +330,25 @@ def patch_campaigns(spark, path):
 def expire_campaigns(spark, path):
     from promolake.operators.campaign_admin import expire_campaigns as run
     out = run(_t(spark, path, "api_requests"), _t(spark, path, "campaigns"),
-              _t(spark, path, "vouchers")).vouchers
+              _t(spark, path, "vouchers"))
+    out = publish(spark, "expire-campaigns", "vouchers", campaigns=out.campaigns, vouchers=out.vouchers,
+                  outcomes=out.outcomes)
     return out.select("id", "claim_status", "expiry_status")
 
 
 def auto_expire_campaigns(spark, path):
     from promolake.operators.campaign_admin import auto_expire
-    out = auto_expire(_t(spark, path, "campaigns"), _t(spark, path, "vouchers")).vouchers
+    out = auto_expire(_t(spark, path, "campaigns"), _t(spark, path, "vouchers"))
+    out = publish(spark, "auto-expire", "vouchers", campaigns=out.campaigns, vouchers=out.vouchers)
     return out.select("id", "claim_status", "expiry_status")
 
 
 def delete_campaigns(spark, path):
     from promolake.operators.campaign_admin import delete_campaigns as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "campaigns"),
-               _t(spark, path, "vouchers"), _t(spark, path, "redemptions")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "campaigns"),
+              _t(spark, path, "vouchers"), _t(spark, path, "redemptions"))
+    return publish(spark, "delete-campaigns", "outcomes", campaigns=out.campaigns(), vouchers=out.vouchers(),
+                   redemptions=out.redemptions(), outcomes=out.outcomes)
 
 
 # ---------------------------------------------------------------- shop administration
@@ -348,19 +368,31 @@ def assign_unique_slugs(spark, path):
 
 
 def register_shops(spark, path):
+    from promolake.operators import messages
     from promolake.operators.shop_admin import register_shops as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "shops"), _t(spark, path, "staff")).outcomes
+    shops = _t(spark, path, "shops")
+    out = run(_t(spark, path, "api_requests"), shops, _t(spark, path, "staff"))
+    new = step(out.new_shops(), "new-shops")
+    activity = messages.append_activity(messages.registration_events(out, new), _t(spark, path, "activity_logs"))
+    return publish(spark, "register-shops", "outcomes", shops=shops.unionByName(new.select(*shops.columns)),
+                   activity_logs=activity, outbox=messages.registration_messages(new), outcomes=out.outcomes)
 
 
 def link_qr_codes(spark, path):
     from promolake.operators.shop_admin import link_qr_codes as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "shops")).outcomes
+    from promolake.operators import messages
+    shops = _t(spark, path, "shops")
+    out = run(_t(spark, path, "api_requests"), shops)
+    activity = messages.append_activity(messages.link_events(out, shops), _t(spark, path, "activity_logs"))
+    return publish(spark, "link-qr-codes", "outcomes", shops=out.shops(), activity_logs=activity, outcomes=out.outcomes)
 
 
 def delete_shops(spark, path):
     from promolake.operators.shop_admin import delete_shops as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "shops"),
-               _t(spark, path, "activity_logs"), _t(spark, path, "redemptions")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "shops"),
+              _t(spark, path, "activity_logs"), _t(spark, path, "redemptions"))
+    return publish(spark, "delete-shops", "outcomes", shops=out.shops(), activity_logs=out.activity_logs(),
+                   redemptions=out.redemptions(), outcomes=out.outcomes)
 
 
 # ---------------------------------------------------------------- staff administration
@@ -375,34 +407,40 @@ def assign_employee_ids(spark, path):
 
 def create_staff(spark, path):
     from promolake.operators.staff_admin import create_staff as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "staff"))
+    return publish(spark, "create-staff", "outcomes", staff=out.staff(), outcomes=out.outcomes)
 
 
 def rename_staff(spark, path):
     from promolake.operators.staff_admin import rename_staff as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "staff"))
+    return publish(spark, "rename-staff", "outcomes", staff=out.staff, outcomes=out.outcomes)
 
 
 def set_permissions(spark, path):
     from promolake.operators.staff_admin import set_permissions as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "staff"))
+    return publish(spark, "set-permissions", "outcomes", staff=out.staff, outcomes=out.outcomes)
 
 
 def delete_staff(spark, path):
     from promolake.operators.staff_admin import delete_staff as run
-    return run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "activity_logs"),
-               _t(spark, path, "shops")).outcomes
+    out = run(_t(spark, path, "api_requests"), _t(spark, path, "staff"), _t(spark, path, "activity_logs"),
+              _t(spark, path, "shops"))
+    return publish(spark, "delete-staff", "outcomes", staff=out.staff(), activity_logs=out.activity_logs(),
+                   shops=out.shops(), outcomes=out.outcomes)
 
 
 def purge_non_admins(spark, path):
     from promolake.operators.staff_admin import purge_counts, purge_non_admins as run
-    return purge_counts(run(_t(spark, path, "staff"), _t(spark, path, "activity_logs"),
-                            _t(spark, path, "shops")))
+    out = run(_t(spark, path, "staff"), _t(spark, path, "activity_logs"), _t(spark, path, "shops"))
+    return publish(spark, "purge-staff", "counts", staff=out.staff(), activity_logs=out.activity_logs(),
+                   shops=out.shops(), counts=purge_counts(out))
 
 
 def migrate_legacy_staff(spark, path):
     from promolake.operators.staff_admin import migrate_legacy_staff as run
-    return run(_t(spark, path, "staff")).select(
+    return publish(spark, "migrate-staff", "staff", staff=run(_t(spark, path, "staff"))).select(
         "id", "username", "employee_id", "role", "province", "region", "area", "permissions")
 
 
@@ -417,7 +455,9 @@ def activity_events(spark, path):
     events = (messages.login_events(api, staff)
               .unionByName(messages.registration_events(reg))
               .unionByName(messages.link_events(link(api, shops), shops)))
-    return events.select(*messages.EVENT_COLUMNS)
+    events = step(events.select(*messages.EVENT_COLUMNS), "new-events")
+    activity = messages.append_activity(events, _t(spark, path, "activity_logs"))
+    return publish(spark, "activity-events", "events", activity_logs=activity, events=events)
 
 
 def sms_outbox(spark, path):
@@ -443,8 +483,8 @@ def constraint_violations(spark, path):
 
 def purge_old_claims(spark, path, cutoff: str = "2023-08-01 00:00:00"):
     from promolake.operators.quality import purge_old_claims as run
-    _, _, counts = run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), cutoff)
-    return counts
+    vouchers, redemptions, counts = run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), cutoff)
+    return publish(spark, "purge-claims", "counts", vouchers=vouchers, redemptions=redemptions, counts=counts)
 
 
 def load_snapshot_tables(spark, path, database: str | None = None):
