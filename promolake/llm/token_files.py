@@ -29,6 +29,9 @@ from promolake.llm.byte_pairs import INNER_BLANK, SPLIT, Cache, read_ranks
 from promolake.llm.texts import byte_rows, settled
 
 PLACES = np.arange(4)
+# A run of white space so long that rank merging, which steps back through it, may run out of stack (at a million).
+LONG_BLANK = 100_000
+LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
 # Byte lengths of the four values that a control byte describes, two bits each.
 LENGTHS = (np.arange(256)[:, None] >> (2 * PLACES) & 3) + 1
 
@@ -55,7 +58,7 @@ class Encoder:
 
     Unknown words are merged by rank, which is the same encoding and takes a
     fraction of the library's time a word. A text that holds a special
-    string goes through the library itself.
+    string or a very long run of white space goes through the library itself.
     """
 
     def __init__(self, definition: bytes, ranks: bytes):
@@ -70,7 +73,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of the whole text."""
-        if self.special.search(text):
+        if self.special.search(text) or len(text) >= LONG_BLANK and LONG_BLANKS.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if INNER_BLANK.search(text):
             return self._ids(text)

@@ -100,26 +100,29 @@ def test_contamination_finds_items_and_leaves_others(spark, docs, rows, empty):
 
 
 def test_encodings_equal_the_libraries(spark, docs, rows, tmp_path):
+    rows = [*rows, (99, "one" + "\n" * 1_100_000 + "two")]
+    docs = spark.createDataFrame([(k, t, 1, 2, "x") for k, t in rows], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
     ranks = tokenizer_bytes("byte_bpe_50k.tiktoken")
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=table, special_tokens={})
-    short = [(k, t) for k, t in rows if len(t or "") < 1_000_000]
-    few = docs.where("coalesce(length(text), 0) < 1000000")
-    got = {r.doc_id: r.ids for r in byte_pairs.encode_texts(few, ranks, with_ids=True).collect()}
-    assert got == {k: plain.encode_ordinary(t or "") for k, t in short}
+    library = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    # The plain encoding cannot take the longest run of white space.
+    exact = {k: plain.encode_ordinary(t or "") if len(t or "") < 1_000_000 else library.encode(t, add_special_tokens=False).ids
+             for k, t in rows}
+    assert {r.doc_id: r.ids for r in byte_pairs.encode_texts(docs, ranks, with_ids=True).collect()} == exact
 
-    library, start, want = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), 0, {}
-    for key, text in short:
+    start, want = 0, {}
+    for key, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         want[key] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    written = token_files.document_digests(few, tokenizer_bytes("byte_bpe_50k.json"), ranks, str(tmp_path / "tokens"))
+    written = token_files.document_digests(docs, tokenizer_bytes("byte_bpe_50k.json"), ranks, str(tmp_path / "tokens"))
     assert {r[0]: tuple(r)[1:] for r in written.collect()} == want
 
     pieces = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
-    counted = token_counts.count_tokens(few, tokenizer_bytes("piece_bpe_32k.model")).collect()
-    assert {r.doc_id: r.n_tokens for r in counted} == {k: len(pieces.encode(t or "")) for k, t in short}
+    counted = token_counts.count_tokens(docs, tokenizer_bytes("piece_bpe_32k.model")).collect()
+    assert {r.doc_id: r.n_tokens for r in counted} == {k: len(pieces.encode(t or "")) for k, t in rows}
 
 
 def test_prefixes_survive_appends_and_edits():
