@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolake.llm import (byte_pairs, contamination, quality_model, quality_rules, repeats, sharding, similar_sets,
-                           token_counts, token_files, toxicity)
+from promolake.llm import (byte_pairs, contamination, phrases, quality_model, quality_rules, repeated_lines, repeats, sharding,
+                           similar_sets, token_counts, token_files, toxicity, vector_codes)
 from promolake.llm.texts import read_documents, tokenizer_bytes
 from promolake.session import new_work_dir
 
@@ -63,3 +63,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and the smallest document that near copies lead to."""
     return similar_sets.similar_texts(read_documents(spark, folder))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of each language."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet").select("text", "lang"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight hex pairs for every usable embedding, with its error."""
+    return vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines that later documents repeat."""
+    docs = read_documents(spark, folder)
+    cleaned = repeated_lines.clean_documents(repeated_lines.add_documents(None, docs), docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
