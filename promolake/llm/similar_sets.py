@@ -92,8 +92,13 @@ def rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def first_shingles(ranked: DataFrame, count: Column) -> DataFrame:
-    """(key, n, shingle): the ``count`` rarest of each set."""
-    return ranked.select("key", "n", F.explode(F.slice("ranked", F.lit(1), count.cast("int"))).alias("shingle"))
+    """(key, n, at, shingle): the ``count`` rarest of each set, ``at`` from 0."""
+    return ranked.select("key", "n", F.posexplode(F.slice("ranked", F.lit(1), count.cast("int"))).alias("at", "shingle"))
+
+
+def prefix(percent: int) -> Column:
+    """How many of its rarest shingles a set must share one of with every similar set."""
+    return F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,22 +152,26 @@ def open_groups(ranked: DataFrame, rare: DataFrame, sets: DataFrame, groups: Dat
     rows = _grouped(rare, groups)
     between = settled(rows.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"))
                       .where("first < last").select("shingle"), "between-groups")
-    rows = settled(rows.join(between, "shingle", "left_semi").select("key", "n", "group", "shingle"), "grouped")
-    columns = rows.groupBy("shingle", F.col("group").alias("to")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    alike = (F.col("high") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("low") * percent)
+    # If this is the rarest shingle that two sets share, they have at most the rest of either in common.
+    # So a set that is similar all the same has ``reach`` shingles at most.
+    reach = F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent) - F.col("n")
+    rows = settled(rows.join(between, "shingle", "left_semi").select("key", "n", "group", "shingle", reach.alias("reach")), "grouped")
+    columns = rows.groupBy("shingle", F.col("group").alias("to")).agg(F.min("n").alias("low"), F.max("reach").alias("high"))
+    alike = (F.col("low") <= F.col("reach")) & (F.col("n") <= F.col("high"))
     asked = settled(rows.join(settled(columns, "matrix-columns"), "shingle").where((F.col("to") < F.col("group")) & alike)
                     .select("key", "to").distinct(), "asked-groups")
     # With fewer of its rarest shingles in the union, a text misses too many whatever the others are.
-    bounding = F.ceil(F.col("n") * BOUNDING)
+    bounding = F.greatest(F.ceil(F.col("n") * BOUNDING), prefix(percent))
     some = first_shingles(ranked, bounding)
-    every = ranked.select("key", F.explode("ranked").alias("shingle"))
-    matrix = (_grouped(every, groups).select(F.col("group").alias("to"), "shingle")
-              .join(asked.select("to").distinct(), "to", "left_semi").distinct())
+    inside = _grouped(ranked.select("key"), groups).withColumnRenamed("group", "to").join(asked.select("to").distinct(), "to", "left_semi")
+    matrix = ranked.join(inside, "key").select("to", F.explode("ranked").alias("shingle")).distinct()
     held = (some.join(asked, "key").join(matrix, ["to", "shingle"]).groupBy("key", "n", "to").agg(F.count("*").alias("held")))
     open_to = settled(held.where((F.col("held") + F.col("n") - bounding) * 100 >= F.col("n") * percent).select("key", "to"), "open-groups")
-    members = rows.select(F.col("key").alias("b"), F.col("group").alias("to"), "shingle")
-    pairs = (rows.select("key", "shingle").join(open_to, "key").join(members, ["to", "shingle"])
-             .select(F.col("key").alias("a"), "b").distinct())
+    one = rows.join(open_to, "key").select("to", "shingle", F.col("key").alias("a"), "n", "reach").alias("one")
+    member = rows.select(F.col("group").alias("to"), "shingle", F.col("key").alias("b"), "n", "reach").alias("member")
+    pairs = (one.join(member, (F.col("one.to") == F.col("member.to")) & (F.col("one.shingle") == F.col("member.shingle"))
+                      & (F.col("one.n") <= F.col("member.reach")) & (F.col("member.n") <= F.col("one.reach")))
+             .select("a", "b").distinct())
     return linked(pairs, sets, percent)
 
 
@@ -181,9 +190,9 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", percen
     first = settled(scanned.groupBy("name", "n").agg(F.min("key").alias("first")), "equal-sets")
     sets = settled(scanned.join(first.select(F.col("first").alias("key"), "name", "n"), ["key", "name", "n"], "left_semi").select("key", "shingles"), "distinct-sets")
     ranked = settled(rarest_first(sets), "ranked-shingles")
-    rare = first_shingles(ranked, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    rare = first_shingles(ranked, prefix(percent))
     shared = settled(rare.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
-    rare = settled(rare.join(shared, "shingle", "left_semi").select("key", "n", "shingle"), "rare-shingles")
+    rare = settled(rare.join(shared, "shingle", "left_semi").select("key", "n", "at", "shingle"), "rare-shingles")
     links = partition_similar(rare, sets, percent)
     links = links.union(open_groups(ranked, rare, sets, components(links), percent))
     copies = scanned.join(first, ["name", "n"]).where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
