@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from promolake.llm.byte_pairs import INNER_BLANK, SPLIT, Cache, read_ranks
-from promolake.llm.texts import byte_rows, settled
+from promolake.llm.texts import byte_rows, settled, slices
 
 PLACES = np.arange(4)
+SLICE = 8 << 20  # bytes of text whose ids are held at once
 # A run of white space so long that rank merging, which steps back through it, may run out of stack (at a million).
 LONG_BLANK = 100_000
 LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
+FOUR_BYTES = "I"  # unsigned numbers of this machine's byte order, as numpy's plain "u4"
 # Byte lengths of the four values that a control byte describes, two bits each.
 LENGTHS = (np.arange(256)[:, None] >> (2 * PLACES) & 3) + 1
 
@@ -69,7 +72,7 @@ class Encoder:
         self.words = Cache(lambda word: self._ids(" " + word))
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
+        return array(FOUR_BYTES, self.merges.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of the whole text."""
@@ -85,7 +88,10 @@ _ENCODERS: dict[int, Encoder] = {}  # of this worker, by checksum of the vocabul
 
 
 def encode_ids(df: DataFrame, definition: bytes, ranks: bytes, end: int, key: str, text: str) -> DataFrame:
-    """(key, ids): the ids of each text and the end id, as compressed 32-bit numbers."""
+    """(key, ids, counts): the ids of each text and the end id, as compressed 32-bit numbers.
+
+    The first of some rows also holds how often each id occurs in all of them.
+    """
     shared = df.sparkSession.sparkContext.broadcast((definition, ranks))
     name, stop = zlib.crc32(definition), np.array([end], "<u4").tobytes()
 
@@ -95,33 +101,38 @@ def encode_ids(df: DataFrame, definition: bytes, ranks: bytes, end: int, key: st
             _ENCODERS[name] = Encoder(*shared.value)
         encoder, squeeze = _ENCODERS[name], zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            ids = [squeeze(encoder.encode(value.decode()) + stop) for value in byte_rows(batch, text)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
+            texts = byte_rows(batch, text)
+            for start, end in slices(texts, SLICE):
+                ids = [encoder.encode(value.decode()) + stop for value in texts[start:end]]
+                counts = np.bincount(np.frombuffer(b"".join(ids), "<u4")).astype("<i8")
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, end - start), pa.array(map(squeeze, ids), pa.binary()),
+                     pa.array([squeeze(counts.tobytes()), *[None] * (len(ids) - 1)], pa.binary())], ["key", "ids", "counts"])
 
-    return df.select(key, text).mapInArrow(encode, f"key {df.schema[key].dataType.simpleString()}, ids binary")
+    return df.select(key, text).mapInArrow(encode, f"key {df.schema[key].dataType.simpleString()}, ids binary, counts binary")
 
 
-def _plain(ids: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(ids), "<u4")
+def _plain(ids: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(ids), kind)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            counts = np.bincount(_plain(ids))
+        for packed in batch.column(0).to_pylist():
+            counts = _plain(packed, "<i8")
             if len(counts) > len(total):
-                counts, total = total, counts.astype(np.int64)
+                counts, total = total, counts.copy()
             total[: len(counts)] += counts
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], ["id", "n"])
 
 
 def write_token_files(encoded: DataFrame, path: str) -> None:
-    """Write (key, ids) rows as token files; rows with equal keys stand side by side, null keys first."""
+    """Write rows of ``encode_ids`` as token files; rows with equal keys stand side by side, null keys first."""
     spark = encoded.sparkSession
     # One row for each id of the vocabulary at most, whatever the corpus' size.
-    counts = encoded.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.where("counts is not null").select("counts").mapInArrow(_add_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     order = [row.id for row in counts.orderBy(F.desc("n"), "id").collect()]
     (spark.createDataFrame([(order,)], "ids array<long>").coalesce(1).write.parquet(f"{path}/ranks"))
     rank_of = np.zeros(max(order, default=0) + 1, np.uint32)
@@ -142,7 +153,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
             before += int(sizes.sum())
 
     kind = encoded.schema["key"].dataType.simpleString()
-    (encoded.repartitionByRange("key").sortWithinPartitions("key")
+    (encoded.select("key", "ids").repartitionByRange("key").sortWithinPartitions("key")
      .mapInArrow(pack_rows, f"key {kind}, part int, before long, n_tokens long, control binary, data binary")
      .write.parquet(f"{path}/documents"))
 
