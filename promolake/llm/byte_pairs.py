@@ -13,12 +13,13 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolake.llm.texts import byte_rows
+from promolake.llm.texts import byte_rows, slices
 
 # How the vocabularies cut a text before any merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -244,22 +245,25 @@ def encode_texts(df: DataFrame, rank_file: bytes, key: str = "doc_id", text: str
         codec = _codec(shared.value)
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
-            counts, ids_sha, back_sha, all_ids = [], [], [], []
-            for value in byte_rows(batch, text):
-                joined = codec.encode(value.decode())
-                ids = joined.split()
-                counts.append(len(ids))
-                ids_sha.append(sha(joined.encode()))
-                back_sha.append(sha(codec.decode(ids)))
+            texts = byte_rows(batch, text)
+            # Ids take many times the room of their text, so few texts are held at once.
+            for start, stop in slices(texts):
+                counts, ids_sha, back_sha, all_ids = [], [], [], []
+                for value in texts[start:stop]:
+                    joined = codec.encode(value.decode())
+                    ids = joined.split()
+                    counts.append(len(ids))
+                    ids_sha.append(sha(joined.encode()))
+                    back_sha.append(sha(codec.decode(ids)))
+                    if with_ids:
+                        all_ids.append(np.fromiter(map(int, ids), np.int32, len(ids)))
+                columns = [batch.column(0).slice(start, stop - start), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
+                           pa.array(back_sha, pa.string())]
+                names = ["key", "n_tokens", "ids_sha256", "decoded_sha256"]
                 if with_ids:
-                    all_ids.append([int(x) for x in ids])
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
-                       pa.array(back_sha, pa.string())]
-            names = ["key", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if with_ids:
-                columns.append(pa.array(all_ids, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+                    columns.append(pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), np.concatenate(all_ids)))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     out = df.select(key, text).mapInArrow(encode, schema)
     return out.select(F.col("key").alias(key), *out.columns[1:])
