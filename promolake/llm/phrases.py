@@ -32,7 +32,7 @@ TOP = 2000             # phrases kept of each language
 RANKED = 1 << 20       # runs of each length whose rank the tasks know
 SIDE = 1 << 10         # ranks along each side of a tile
 CROWDED = SIDE * SIDE // 4  # pairs from which a tile is counted by direct address
-SLICE = 8 << 20        # bytes of text counted at once
+SLICE = 4 << 20        # bytes of text counted at once
 
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[list(b".,;:!?\n\v\f\r")] = True
