@@ -22,7 +22,6 @@ from promolake.llm.texts import byte_rows, slices
 from promolake.llm.word_hashes import SPACED, ALNUM, words_of
 
 SAMPLE_ROWS = 20_000     # labelled documents to learn from
-SAMPLE_BYTES = 100_000   # length up to which one is learned from
 BUCKETS = 1 << 14        # word vectors, by hash: a fixed-size table for any corpus
 SIZE = 32                # numbers in a vector
 NONZERO = 4              # of an index vector
@@ -152,7 +151,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     vectors = context.broadcast(word_vectors(docs, text))
 
     def pooled(batch: pa.RecordBatch) -> np.ndarray:
-        texts = byte_rows(batch, text)
+        texts = byte_rows(batch, batch.schema.names[1])
         return np.concatenate([pool(texts[a:b], vectors.value) for a, b in slices(texts)] or [np.zeros((0, SIZE + 1))])
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +159,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pooled(batch).tolist(), pa.list_(pa.float64()))], ["label", "x"])
 
     held = fold(F.col(key), FOLDS) == HELD_OUT
-    sample = (training_texts(docs, labels, "quality", held, SAMPLE_ROWS, SAMPLE_BYTES, key, text)
+    sample = (training_texts(docs, labels, "quality", held, SAMPLE_ROWS, key=key, text=text)
               .mapInArrow(examples, "label double, x array<double>").toPandas())
     net = context.broadcast(train(np.array(sample["x"].tolist()).reshape(-1, SIZE + 1), sample["label"].to_numpy()))
 

@@ -135,12 +135,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """(key, held_out, score, predicted, sentences) for each whole text.
 
     ``sentences`` lists the offending ones with the byte places of their first
-    and last word and their probability. Null and wordless texts score 0.
+    and last word and their probability; a toxic text has one at least. Null
+    and wordless texts score 0. Rows that share an id are scored each; other
+    columns are left behind.
     Labels of the held-out fold are never read.
     """
     held = fold(F.col(key), FOLDS) == HELD_OUT
     sample = training_texts(docs, labels, "toxic", held, SAMPLE_ROWS, SAMPLE_BYTES, key, text).toArrow()
-    model = train(byte_rows(sample.select([text]).combine_chunks().to_batches()[0], text) if len(sample) else [],
+    model = train(byte_rows(sample.combine_chunks().to_batches()[0]) if len(sample) else [],
                   sample.column("label").to_numpy() if len(sample) else np.zeros(0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     sentence = pa.struct([("start", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())])
@@ -153,7 +155,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
                 whole, parts = shared.value.score(found)
                 scores += whole.tolist()
                 for p, a, b in zip(whole, found.bounds[:-1], found.bounds[1:]):
-                    worst = np.flatnonzero(parts[a:b] >= THRESHOLD) + a if p >= THRESHOLD else []
+                    # Several weak sentences may add up; then the worst of them is listed.
+                    worst = np.flatnonzero(parts[a:b] >= min(THRESHOLD, parts[a:b].max())) + a if p >= THRESHOLD and b > a else []
                     places.append([{"start": int(found.spans[i, 0]), "last_word": int(found.spans[i, 1]),
                                     "score": float(parts[i])} for i in worst])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),

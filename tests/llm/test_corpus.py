@@ -71,16 +71,17 @@ def test_repeated_passages_equal_brute_force(docs, rows, empty):
     assert repeats.cut_repeats(empty).count() == 0
 
 
-def test_similar_texts_equal_brute_force(docs, rows, empty):
+@pytest.mark.parametrize("percent", [80, 50])
+def test_similar_texts_equal_brute_force(docs, rows, empty, percent):
     sets = {}
     for key, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[key] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     component = {key: key for key in sets}
-    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for a, b in links * 3:
         component[a] = component[b] = min(component[a], component[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_texts(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_texts(docs, percent=percent).collect()}
     assert got == {key: (len(s), component[key]) for key, s in sets.items()}
     assert len(set(component.values())) < len(component) - 2
     assert similar_sets.similar_texts(empty).count() == 0
@@ -164,7 +165,7 @@ def test_a_new_shard_takes_rows_only_into_itself(spark, empty):
 def test_learned_scores_hold_on_unseen_documents(spark, empty, score, label, mark):
     # The marked texts are made up for the test.
     rows = [(i, prose(i, 80) + (". " + " ".join([mark] * 12) if i % 3 == 0 else "") + ". " + prose(-i, 20)) for i in range(900)]
-    docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(*row, "x") for row in [*rows, (900, None), (901, "")]], "doc_id long, text string, label string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)], f"doc_id long, {label} int")
     got = score(docs, labels).collect()
     held = [(r.predicted, int(r.doc_id % 3 == 0)) for r in got if r.held_out and r.doc_id < 900]
@@ -173,6 +174,26 @@ def test_learned_scores_hold_on_unseen_documents(spark, empty, score, label, mar
     assert score(empty, labels).count() == 0 and score(docs, labels.limit(0)).count() == 902
 
 
+def test_many_near_misses_are_told_from_links(spark):
+    """Copies of one text with more and more changed words: some link to a few others only."""
+    rng, base = random.Random(8), prose(50, 120).split()
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.randrange(1, 7)):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for _, t in rows]
+    component = list(range(len(rows)))
+    links = [(a, b) for a in range(150) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    found = similar_sets.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in sorted(found)] == component
+    assert 1 < len(set(component)) < 100
+
+
 def test_pipeline_keeps_one_copy_whatever_the_ids(spark, tmp_path):
     once, twice, unnamed, item = ("the and " * 3 + prose(seed, 80) for seed in range(20, 24))
     rows = [(1, once), (2, twice), (2, twice), (None, unnamed), (None, unnamed), (None, item), (3, unnamed + " end")]
