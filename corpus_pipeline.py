@@ -40,8 +40,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Cut passages that stand in several places out of every text; null texts become empty."""
     docs = numbered(docs)
     cut = repeats.cut_repeats(docs, ROW, whole_characters=True).select(ROW, F.col("kept").cast("string").alias("text"))
-    return (cut.join(docs.drop("text", "n_chars"), ROW).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    cut = cut.join(docs.drop("text"), ROW)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
