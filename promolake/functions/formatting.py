@@ -59,14 +59,17 @@ def text_or_blank(c) -> Column:
 
 
 def format_campaign_rows(performance: DataFrame, financials: DataFrame) -> DataFrame:
-    """Campaign performance and finance as display strings, one row per campaign."""
+    """Campaign performance and finance as display strings, one row per campaign.
+
+    ``csv`` is the whole row as a line of quoted fields.
+    """
     j = performance.join(financials, "campaign_id")
-    return j.select(
+    rows = j.select(
         F.col("campaign_id"),
         text_or_blank("campaign_name").alias("campaign_name"),
-        text_or_blank("status").alias("status"),
-        text_or_blank("objective").alias("objective"),
-        text_or_blank("target_audience").alias("target_audience"),
+        place_text("status").alias("status"),
+        place_text("objective").alias("objective"),
+        place_text("target_audience").alias("target_audience"),
         day_first_date("start_date").alias("start_date"),
         day_first_date("end_date").alias("end_date"),
         F.coalesce(F.col("duration_days").cast("string"), F.lit("N/A")).alias("duration_days"),
@@ -83,3 +86,4 @@ def format_campaign_rows(performance: DataFrame, financials: DataFrame) -> DataF
         fixed("cpa").alias("cpa"),
         fixed("liability").alias("liability"),
         F.col("redeemed").alias("__redeemed"))
+    return rows.withColumn("csv", csv_line(*[c for c in rows.columns if c != "__redeemed"]))

@@ -90,7 +90,9 @@ def create_campaigns(api_requests: DataFrame, campaigns: DataFrame) -> CreateCam
         v = _typed(key)
         if key in ("voucher_limit", "budget"):
             return F.when(v != 0, v)
-        return F.when(v != "", v)
+        # A number 0 counts as missing, a text "0" does not.
+        zero = F.coalesce(F.from_json("body", f"{key} double")[key] == 0, F.lit(False))
+        return F.when((v != "") & ~zero, v)
 
     created = reqs.filter(F.col("outcome") == "created").select(
         "request_id", "ts", "campaign_id",

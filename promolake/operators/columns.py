@@ -53,7 +53,8 @@ def effective_permissions(staff: DataFrame) -> DataFrame:
     use_stored = is_object & ~F.col("role").isin(roles.FIELD_MANAGERS)
     flags = []
     for flag in roles.PERMISSION_FLAGS:
-        stored = F.coalesce(F.get_json_object(perm, f"$.{flag}") == "true", F.lit(False))
+        # Read as a boolean: the text "true" is not true.
+        stored = F.coalesce(F.from_json(perm, f"{flag} boolean")[flag], F.lit(False))
         flags.append(F.when(use_stored, stored).otherwise(roles.default_flag("role", flag)).alias(flag))
     return staff.select("id", roles.role_label("role").alias("role_label"), *flags)
 

@@ -14,7 +14,7 @@ from promolake.functions.mobiles import gateway_mobile
 from promolake.operators.claims import ClaimResult
 from promolake.operators.ranking import max_value, with_position
 from promolake.operators.redemptions import RedemptionResult
-from promolake.operators.requests import body_field, route_requests
+from promolake.operators.requests import body_field, distinct_requests, route_requests
 from promolake.operators.shop_admin import LinkResult, RegisterShopsResult
 from promolake.operators.views import resolve_identity
 
@@ -107,26 +107,20 @@ def registration_messages(new_shops: DataFrame, brand: str = DEFAULT_BRAND) -> D
                         "shop_name", "shop_id", "qr_slug").alias("message"))
 
 
-def sms_delivery_log(attempts: DataFrame, receipts: DataFrame, sms_logs: DataFrame,
-                     sent_at: str = "created_at") -> DataFrame:
-    """Message log with each attempt appended as 'sent' or 'failed'.
+def delivery_results(attempts: DataFrame) -> DataFrame:
+    """One log row per attempt: 'sent' if the gateway answered with a success code, else 'failed'.
 
-    ``attempts``: recipient, message, sms_type, related_id, ``sent_at``.
-    ``receipts``: sms_type, related_id, recipient, accepted (boolean) from
-    the gateway. An attempt without an accepting receipt is logged as failed.
+    Each attempt is judged alone, so a message that got through at the second
+    try has a row for either. The reply's text says nothing reliable.
     """
-    r = (receipts.groupBy(F.col("sms_type").alias("__t"), F.col("related_id").alias("__r"),
-                          F.col("recipient").alias("__m"))
-         .agg(F.max(F.coalesce(F.col("accepted"), F.lit(False))).alias("__ok")))
-    j = attempts.join(r, F.col("sms_type").eqNullSafe(F.col("__t"))
-                      & F.col("related_id").eqNullSafe(F.col("__r"))
-                      & F.col("recipient").eqNullSafe(F.col("__m")), "left")
-    j = j.withColumn("status", F.when(F.coalesce(F.col("__ok"), F.lit(False)), F.lit("sent"))
-                     .otherwise(F.lit("failed")))
-    base = max_value(sms_logs, "id")
-    rows = with_position(j, [F.col(sent_at).asc_nulls_first(), F.col("sms_type").asc_nulls_first(),
-                             F.col("related_id").asc_nulls_first(), F.col("recipient").asc_nulls_first(),
-                             F.col("message").asc_nulls_first()], name="__pos")
-    new = rows.select((F.lit(base) + F.col("__pos")).alias("id"), F.col("recipient").alias("recipient_mobile"),
-                      "message", "sms_type", "related_id", "status", F.col(sent_at).alias("created_at"))
+    accepted = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    return distinct_requests(attempts).select(
+        "request_id", gateway_mobile("recipient_mobile").alias("recipient_mobile"), "message", "sms_type", "related_id",
+        F.when(accepted, F.lit("sent")).otherwise(F.lit("failed")).alias("status"), F.col("ts").alias("created_at"))
+
+
+def append_messages(results: DataFrame, sms_logs: DataFrame) -> DataFrame:
+    """Message log with the results appended under new unique ids."""
+    rows = with_position(results, [F.col("created_at").asc(), F.col("request_id").asc()], name="__pos")
+    new = rows.select((F.lit(max_value(sms_logs, "id")) + F.col("__pos")).alias("id"), *[c for c in sms_logs.columns if c != "id"])
     return sms_logs.unionByName(new)

@@ -294,18 +294,18 @@ def migrate_legacy_staff(staff: DataFrame) -> DataFrame:
           F.when(F.col("employee_id").startswith("REP-"),
                  F.concat(F.lit("SD-"), F.substring(F.col("employee_id"), 5, 1 << 20))).otherwise(F.col(c)).alias(c)
           if c == "employee_id" else F.col(c) for c in staff.columns])
-    flags = s.agg(
-        F.max(F.coalesce(F.col("username") == "sysadmin", F.lit(False))).alias("has_sysadmin"),
-        F.max(F.coalesce(F.col("employee_id") == ADMIN_EMPLOYEE_ID, F.lit(False))).alias("id_taken"),
-        F.min(F.when((F.col("role") == "admin") & blank(F.col("employee_id")), F.col("id"))).alias("first_blank_admin"),
-        F.max("id").alias("max_id"),
-    ).first()
-    has_sysadmin = bool(flags["has_sysadmin"])
+    has_sysadmin = not s.where(F.col("username") == "sysadmin").isEmpty()
     if has_sysadmin:
         s = s.filter(~F.coalesce(F.col("username") == "admin", F.lit(False)))
     else:
         s = s.withColumn("username", F.when(F.col("username") == "admin", F.lit("sysadmin"))
                          .otherwise(F.col("username")))
+    # Of the rows that stay: the removed one may have held the id that another is to get.
+    flags = s.agg(
+        F.max(F.coalesce(F.col("employee_id") == ADMIN_EMPLOYEE_ID, F.lit(False))).alias("id_taken"),
+        F.min(F.when((F.col("role") == "admin") & blank(F.col("employee_id")), F.col("id"))).alias("first_blank_admin"),
+        F.max("id").alias("max_id"),
+    ).first()
     if not flags["id_taken"] and flags["first_blank_admin"] is not None:
         s = s.withColumn("employee_id", F.when(F.col("id") == F.lit(flags["first_blank_admin"]),
                                                F.lit(ADMIN_EMPLOYEE_ID)).otherwise(F.col("employee_id")))

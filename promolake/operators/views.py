@@ -240,8 +240,9 @@ def validate_territories(shops: DataFrame, territories: DataFrame) -> DataFrame:
     are broadcast.
     """
     areas = flatten_territories(territories)
-    provinces = areas.select(F.col("province").alias("__p")).distinct().withColumn("__pok", F.lit(True))
-    regions = areas.select(F.col("province").alias("__p2"), F.col("region").alias("__r2")) \
+    # From the tree itself: a region without areas is a region all the same.
+    provinces = territories.select(F.col("province").alias("__p")).distinct().withColumn("__pok", F.lit(True))
+    regions = territories.select(F.col("province").alias("__p2"), F.col("region").alias("__r2")) \
         .distinct().withColumn("__rok", F.lit(True))
     paths = areas.select(F.col("province").alias("__p3"), F.col("region").alias("__r3"),
                          F.col("area").alias("__a3")).withColumn("__aok", F.lit(True))

@@ -84,10 +84,10 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
 
     logins = messages.login_events(reqs, t.staff)
     login_all = reqs.filter(F.col("route") == "auth.login").select("request_id")
-    parts.append(login_all.join(logins.select("request_id", F.lit("signed_in").alias("outcome")),
+    parts.append(login_all.join(logins.select("request_id", F.lit("logged_in").alias("outcome")),
                                 "request_id", "left")
                  .select("request_id", F.lit("auth.login").alias("route"),
-                         F.coalesce("outcome", F.lit("unknown_identifier")).alias("outcome")))
+                         F.coalesce("outcome", F.lit("unknown_user")).alias("outcome")))
 
     if "campaigns.create" in routes:
         created = campaign_admin.create_campaigns(reqs, t.campaigns)

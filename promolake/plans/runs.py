@@ -473,6 +473,64 @@ def sms_outbox(spark, path):
     return out.select(*messages.OUTBOX_COLUMNS)
 
 
+def sms_delivery_log(spark, path):
+    """Every attempt of the feed judged by the gateway's answer and appended to the message log."""
+    from promolake.operators.messages import append_messages, delivery_results
+    results = step(delivery_results(_t(spark, path, "sms_attempts")), "delivery-results")
+    return publish(spark, "delivery-log", "results", sms_logs=append_messages(results, _t(spark, path, "sms_logs")), results=results)
+
+
+def resend_voucher_codes(spark, path):
+    """Queue the code again for customers who could still redeem it but never got the message."""
+    from promolake.operators.customers import undelivered_codes
+    from promolake.operators.messages import DEFAULT_BRAND
+    waiting = step(undelivered_codes(_t(spark, path, "vouchers"), _t(spark, path, "sms_logs")), "undelivered-codes")
+    outbox = waiting.select(F.lit("voucher_customer").alias("sms_type"), "recipient", F.col("claim_id").alias("related_id"),
+                            F.format_string(f"{DEFAULT_BRAND}: your voucher %s is still waiting. Show it at a partner shop.", "voucher_code").alias("message"))
+    return publish(spark, "resend-codes", "queued", outbox=outbox, queued=waiting.drop("voucher_code"))
+
+
+# ---------------------------------------------------------------- customers, owners and settlement
+
+def customer_cohorts(spark, path):
+    """Monthly cohorts of new customers and what they claim and redeem in later months."""
+    from promolake.operators.customers import customer_cohorts as run
+    return run(_t(spark, path, "vouchers"))
+
+
+def pseudonymize_snapshot(spark, path):
+    """Write the tables for analysts with tokens for phone numbers; gives each row's token.
+
+    The secret is read from ``spark.promolake.personSecret``. Its default is
+    for local trials only, as anyone can read it here.
+    """
+    from promolake.operators.customers import pseudonymize
+    secret = spark.conf.get("spark.promolake.personSecret", "local trial")
+    tables = {name: _t(spark, path, name) for name in ("vouchers", "shops", "sms_logs", "activity_logs")}
+    safe = pseudonymize(**tables, secret=secret)
+    numbers = {"vouchers": "customer_mobile", "shops": "owner_mobile", "sms_logs": "recipient_mobile"}
+    people = [safe[name].select(F.lit(name).alias("source"), "id", F.col(number).alias("person")) for name, number in numbers.items()]
+    return publish(spark, "pseudonymized", "people", **safe, people=people[0].unionByName(people[1]).unionByName(people[2]))
+
+
+def shop_owner_groups(spark, path):
+    """Shops that share a phone, identity or business number, directly or through others."""
+    from promolake.operators.owners import shop_owner_groups as run
+    return run(_t(spark, path, "shops"))
+
+
+def reconcile_redemptions(spark, path):
+    """Claims on which voucher status and redemption records disagree."""
+    from promolake.operators.settlement import reconcile_redemptions as run
+    return run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"))
+
+
+def shop_settlement(spark, path):
+    """What each shop is owed a month, every claim paid once."""
+    from promolake.operators.settlement import shop_settlement as run
+    return run(_t(spark, path, "redemptions"), _t(spark, path, "vouchers"), _t(spark, path, "campaigns"))
+
+
 # ---------------------------------------------------------------- data quality and maintenance
 
 def constraint_violations(spark, path):
@@ -560,7 +618,9 @@ def apply_api_requests(spark, path):
     """Every back-office call of the feed with its route and outcome."""
     from promolake.plans.backoffice import apply_api_requests as run
     from promolake.sources.tables import load_tables
-    return run(_t(spark, path, "api_requests"), load_tables(spark, path)).outcomes
+    done = run(_t(spark, path, "api_requests"), load_tables(spark, path))
+    changed = {name: df for name, df in done.tables.items() if name not in ("territories", "sms_logs")}
+    return publish(spark, "office-day", "outcomes", **changed, outbox=done.outbox, outcomes=done.outcomes)
 
 
 def daily_lifecycle_run(spark, path):

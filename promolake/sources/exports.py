@@ -16,7 +16,7 @@ from promolake.functions.formatting import (csv_line, day_first_date, format_cam
 from promolake.functions.times import DEFAULT_AS_OF, as_datetime
 from promolake.operators import reports, views
 from promolake.operators.ranking import with_position, with_small_position
-from promolake.session import join_path
+from promolake.session import join_path, new_work_dir
 from promolake.sources.tables import Tables
 
 BOM = "﻿"
@@ -38,19 +38,43 @@ def _section(df: DataFrame, section: int, order, line) -> DataFrame:
                            F.col("__line").alias("line"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> str:
-    """Write ordered lines as one text file (BOM on the first line, CRLF ends) in ``folder``."""
+def join_parts(spark: SparkSession, parts: str, path: str) -> None:
+    """Copy the part files of a folder, in name order, into the one file ``path``.
+
+    Bytes go from file to file in small blocks, so that any size will do.
+    """
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.fs.Path(parts), hadoop.fs.Path(path)
+    files = source.getFileSystem(settings)
+    names = sorted(status.getPath().getName() for status in files.listStatus(source))
+    out = target.getFileSystem(settings).create(target, True)
+    try:
+        for name in names:
+            if name.startswith("part-"):
+                data = files.open(hadoop.fs.Path(source, name))
+                hadoop.io.IOUtils.copyBytes(data, out, 1 << 20, False)
+                data.close()
+    finally:
+        out.close()
+
+
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Write ordered lines as the text file ``path`` (BOM on the first line, CRLF ends).
+
+    Tasks write sorted ranges of lines side by side, which are then joined.
+    """
     ordered = lines.orderBy("section", "line_no")
     with_bom = ordered.withColumn(
         "line", F.when((F.col("section") == F.lit(0)) & (F.col("line_no") == 1),
                        F.concat(F.lit(BOM), F.col("line"))).otherwise(F.col("line")))
-    (with_bom.select("line").coalesce(1).write.mode("overwrite")
-     .option("lineSep", "\r\n").option("encoding", "UTF-8").text(folder))
-    return folder
+    parts = new_work_dir(lines.sparkSession, "export-parts")
+    with_bom.select("line").write.option("lineSep", "\r\n").option("encoding", "UTF-8").text(parts)
+    join_parts(lines.sparkSession, parts, path)
+    return path
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.option("lineSep", "\r\n").text(folder)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", "\r\n").text(path)
 
 
 def roi_report_lines(spark: SparkSession, tables: Tables, as_of=DEFAULT_AS_OF,

@@ -76,6 +76,11 @@ API_REQUESTS = _schema(
     ("target", S), ("body", S),
 )
 
+SMS_ATTEMPTS = _schema(
+    ("request_id", L), ("ts", TS), ("received_at", TS), ("recipient_mobile", S), ("message", S),
+    ("sms_type", S), ("related_id", S), ("http_status", I), ("reply", S),
+)
+
 # Snapshot tables of the operational database plus the place tree.
 SNAPSHOT_SCHEMAS = {
     "territories": TERRITORIES,
@@ -93,6 +98,7 @@ FEED_SCHEMAS = {
     "claim_requests": CLAIM_REQUESTS,
     "redemption_requests": REDEMPTION_REQUESTS,
     "api_requests": API_REQUESTS,
+    "sms_attempts": SMS_ATTEMPTS,
 }
 
 ALL_SCHEMAS = {**SNAPSHOT_SCHEMAS, **FEED_SCHEMAS}

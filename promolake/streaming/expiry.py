@@ -1,9 +1,10 @@
 """The expiry sweep as a continuous job driven by clock ticks.
 
-Each micro-batch of ticks runs the sweep once with ``as_of`` = its latest
-tick: expiry only ever moves forward in time, so sweeping at the last tick of
-a batch equals sweeping at every tick in turn. Changes are appended as
-per-batch status overrides; replaying a batch rewrites the same overrides.
+Every tick has a table version of its own. A campaign expires at the first
+tick that is not before its end date, and its open vouchers with it; so one
+join finds the changes of all ticks of a micro-batch. Only changes are stored,
+each with its tick. The tables of a tick are the snapshot with the changes up
+to it. Replaying a batch writes the same changes again.
 """
 
 from __future__ import annotations
@@ -12,75 +13,73 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promolake.operators.campaign_admin import auto_expire
+from promolake.functions.times import ntz
 from promolake.session import join_path
 from promolake.sources.tables import read_table
 from promolake.streaming.batches import BATCH, file_stream, read_batches, run_to_end, write_batch
 
 TICKS = T.StructType([T.StructField("tick", T.TimestampNTZType())])
-CAMPAIGN_OVERRIDES = T.StructType([T.StructField("campaign_id", T.StringType()),
-                                   T.StructField("status", T.StringType())])
-VOUCHER_OVERRIDES = T.StructType([T.StructField("id", T.LongType()),
-                                  T.StructField("claim_status", T.StringType()),
-                                  T.StructField("expiry_status", T.StringType())])
-SWEEPS = T.StructType([T.StructField("as_of", T.TimestampNTZType())])
-
-
-def _latest(overrides: DataFrame, key: str) -> DataFrame:
-    cols = [c for c in overrides.columns if c not in (key, BATCH)]
-    last = overrides.groupBy(key).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in cols])).alias("__o"))
-    return last.select(key, *[F.col(f"__o.{c}").alias(f"__new_{c}") for c in cols])
-
-
-def _apply(base: DataFrame, overrides: DataFrame, key: str) -> DataFrame:
-    """Base rows with the latest override of each key applied."""
-    latest = _latest(overrides, key).withColumn("__hit", F.lit(True))
-    j = base.join(latest, key, "left")
-    changed = [c[len("__new_"):] for c in latest.columns if c.startswith("__new_")]
-    return j.select(*[F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
-                      if c in changed else F.col(c) for c in base.columns])
-
-
-def current_tables(spark: SparkSession, snapshot: str, state: str, before: int | None = None):
-    campaigns = read_table(spark, snapshot, "campaigns")
-    vouchers = read_table(spark, snapshot, "vouchers")
-    sweeps = read_batches(spark, state, "sweeps", SWEEPS, before).select(BATCH)
-    c_over = read_batches(spark, state, "campaign_overrides", CAMPAIGN_OVERRIDES, before).join(
-        sweeps, BATCH, "left_semi")
-    v_over = read_batches(spark, state, "voucher_overrides", VOUCHER_OVERRIDES, before).join(
-        sweeps, BATCH, "left_semi")
-    return _apply(campaigns, c_over, "campaign_id"), _apply(vouchers, v_over, "id")
-
-
-def expiry_batch_handler(spark: SparkSession, snapshot: str, state: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        as_of = batch.agg(F.max("tick")).first()[0]
-        if as_of is None:
-            return
-        campaigns, vouchers = current_tables(spark, snapshot, state, batch_id)
-        swept = auto_expire(campaigns, vouchers, as_of)
-        before_c = campaigns.select("campaign_id", F.col("status").alias("__old"))
-        changed_c = (swept.campaigns.select("campaign_id", "status").join(before_c, "campaign_id")
-                     .filter(~F.col("status").eqNullSafe(F.col("__old"))).select("campaign_id", "status")
-                     .distinct())
-        before_v = vouchers.select("id", F.col("claim_status").alias("__oc"), F.col("expiry_status").alias("__oe"))
-        changed_v = (swept.vouchers.select("id", "claim_status", "expiry_status").join(before_v, "id")
-                     .filter(~F.col("claim_status").eqNullSafe(F.col("__oc"))
-                             | ~F.col("expiry_status").eqNullSafe(F.col("__oe")))
-                     .select("id", "claim_status", "expiry_status"))
-        write_batch(changed_c, state, "campaign_overrides", batch_id)
-        write_batch(changed_v, state, "voucher_overrides", batch_id)
-        write_batch(spark.createDataFrame([(as_of,)], SWEEPS), state, "sweeps", batch_id)
-        # Everything this batch persisted is written now; free it before the next one.
-        spark.catalog.clearCache()
-
-    return handle
-
-
-def run_expiry_stream(spark: SparkSession, snapshot: str, ticks: str, state: str,
+CAMPAIGN_CHANGES = T.StructType([T.StructField("campaign_id", T.StringType()), *TICKS.fields])
+START = -1  # batch of the sweep at the start
+VOUCHER_CHANGES = T.StructType([T.StructField("id", T.LongType()), *TICKS.fields])
+
+
+def committed_ticks(spark: SparkSession, state: str) -> DataFrame:
+    """(tick, batch_id) of every sweep that was completed."""
+    return read_batches(spark, state, "sweeps", TICKS)
+
+
+def _expired(rows: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The rows with ``columns`` set to 'expired' where ``changes`` name the key."""
+    marks = changes.select(F.col(key).alias("__key")).distinct()
+    joined = rows.join(marks, rows[key] == F.col("__key"), "left")
+    return joined.select(*[F.when(F.col("__key").isNotNull(), F.lit("expired")).otherwise(F.col(c)).alias(c)
+                           if c in columns else F.col(c) for c in rows.columns])
+
+
+def current_tables(spark: SparkSession, snapshot: str, state: str, tick=None) -> tuple[DataFrame, DataFrame]:
+    """Campaigns and vouchers after the last completed sweep, or after that of ``tick``."""
+    sweeps = committed_ticks(spark, state)
+    if tick is not None:
+        sweeps = sweeps.where(F.col("tick") <= ntz(tick))
+    changes = [read_batches(spark, state, name, schema).join(sweeps, ["tick", BATCH], "left_semi")
+               for name, schema in (("expired_campaigns", CAMPAIGN_CHANGES), ("expired_vouchers", VOUCHER_CHANGES))]
+    return (_expired(read_table(spark, snapshot, "campaigns"), changes[0], "campaign_id", ["status"]),
+            _expired(read_table(spark, snapshot, "vouchers"), changes[1], "id", ["claim_status", "expiry_status"]))
+
+
+def sweep_ticks(spark: SparkSession, snapshot: str, state: str, ticks: DataFrame, batch_id: int) -> None:
+    """Store what expires at each of the ticks, then the ticks themselves as completed."""
+    ticks = ticks.where("tick is not null").select("tick").distinct()
+    earlier = read_batches(spark, state, "expired_campaigns", CAMPAIGN_CHANGES, batch_id)
+    campaigns = read_table(spark, snapshot, "campaigns").where("status = 'active'").join(earlier, "campaign_id", "left_anti")
+    last = ticks.agg(F.max("tick")).first()[0]
+    if last is not None:
+        # Campaigns and ticks in one order of time: the next tick after each end date. Both are small.
+        ends = campaigns.where(F.col("end_date") <= ntz(last)).select("campaign_id", F.col("end_date").alias("at"), F.lit(0).alias("kind"))
+        order = Window.orderBy("at", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        timeline = ends.unionByName(ticks.select(F.lit(None).cast("string").alias("campaign_id"), F.col("tick").alias("at"), F.lit(1).alias("kind")))
+        due = (timeline.withColumn("tick", F.min(F.when(F.col("kind") == 1, F.col("at"))).over(order))
+               .where("kind = 0").groupBy("campaign_id").agg(F.min("tick").alias("tick")))
+        write_batch(due, state, "expired_campaigns", batch_id)
+        due = read_batches(spark, state, "expired_campaigns", CAMPAIGN_CHANGES, batch_id + 1).where(F.col(BATCH) == batch_id)
+        if not due.isEmpty():
+            open_ = (F.col("claim_status") != "redeemed") & ~(F.col("claim_status").eqNullSafe("expired") & F.col("expiry_status").eqNullSafe("expired"))
+            hit = read_table(spark, snapshot, "vouchers").where(open_).join(due.select("campaign_id", "tick"), "campaign_id")
+            write_batch(hit.select("id", "tick"), state, "expired_vouchers", batch_id)
+    write_batch(ticks, state, "sweeps", batch_id)
+
+
+def run_expiry_stream(spark: SparkSession, snapshot: str, ticks: str, state: str, started_at=None,
                       trigger: dict | None = None) -> DataFrame:
-    """Sweep on every batch of ticks; returns the vouchers after the last committed sweep."""
+    """Sweep at every tick; returns the vouchers after the last completed one.
+
+    With ``started_at`` the tables are also swept once for that time before
+    the first tick is read. A restart goes on with the next tick.
+    """
+    if started_at is not None and committed_ticks(spark, state).isEmpty():
+        sweep_ticks(spark, snapshot, state, spark.range(1).select(ntz(started_at).alias("tick")), START)
     stream = file_stream(spark, ticks, TICKS)
-    run_to_end(stream, expiry_batch_handler(spark, snapshot, state), join_path(state, "_expiry_checkpoint"),
-               trigger)
+    run_to_end(stream, lambda batch, batch_id: sweep_ticks(spark, snapshot, state, batch, batch_id),
+               join_path(state, "_expiry_checkpoint"), trigger)
     return current_tables(spark, snapshot, state)[1]

@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promolake.functions.numbers import pct
-from promolake.functions.times import DEFAULT_AS_OF, as_datetime
+from promolake.functions.times import DEFAULT_AS_OF, as_datetime, ntz
 from promolake.session import join_path
 from promolake.sources.schemas import VOUCHERS
 from promolake.streaming.batches import BATCH, file_stream, read_batches, run_to_end, write_batch
 
-VERSIONS = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType()),
+VERSIONS = T.StructType([T.StructField("id", T.LongType()), T.StructField("created_at", T.TimestampNTZType()),
                          T.StructField("redeemed", T.LongType())])
 DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("claims", T.LongType()),
                      T.StructField("redemptions", T.LongType())])
 
 
-def _latest_versions(spark: SparkSession, state: str, before: int) -> DataFrame:
-    v = read_batches(spark, state, "voucher_days", VERSIONS, before)
-    last = v.groupBy("id").agg(F.max(F.struct(F.col(BATCH), F.col("day"), F.col("redeemed"))).alias("__v"))
-    return last.select("id", F.col("__v.day").alias("day"), F.col("__v.redeemed").alias("redeemed"))
+def _latest_versions(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The newest stored version of each of the vouchers ``ids``."""
+    last = (versions.join(ids, "id", "left_semi").groupBy("id")
+            .agg(F.max(F.struct(F.col(BATCH), F.col("created_at"), F.col("redeemed"))).alias("__v")))
+    return last.select("id", F.col("__v.created_at").alias("created_at"), F.col("__v.redeemed").alias("redeemed"))
 
 
 def day_state(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
@@ -42,22 +43,23 @@ def day_state(spark: SparkSession, state: str, before: int | None = None) -> Dat
 def trend_batch_handler(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Within a batch the last row of an id is its newest version.
-        rows = batch.select("id", F.to_date("created_at").alias("day"),
+        rows = batch.select("id", "created_at",
                             F.when(F.col("claim_status") == "redeemed", 1).otherwise(0).cast("long")
                             .alias("redeemed"), F.monotonically_increasing_id().alias("__seq"))
-        newest = (rows.groupBy("id").agg(F.max(F.struct("__seq", "day", "redeemed")).alias("__v"))
-                  .select("id", F.col("__v.day").alias("day"), F.col("__v.redeemed").alias("redeemed")))
-        previous = _latest_versions(spark, state, batch_id).join(newest.select("id"), "id", "left_semi")
-        plus = newest.select("day", F.lit(1).cast("long").alias("claims"), F.col("redeemed").alias("redemptions"))
-        minus = previous.select("day", F.lit(-1).cast("long").alias("claims"),
+        newest = (rows.groupBy("id").agg(F.max(F.struct("__seq", "created_at", "redeemed")).alias("__v"))
+                  .select("id", F.col("__v.created_at").alias("created_at"), F.col("__v.redeemed").alias("redeemed")))
+        write_batch(newest, state, "voucher_versions", batch_id)
+        versions = read_batches(spark, state, "voucher_versions", VERSIONS, batch_id + 1)
+        newest = versions.where(F.col(BATCH) == batch_id)
+        previous = _latest_versions(versions.where(F.col(BATCH) < batch_id), newest.select("id"))
+        day = F.to_date("created_at").alias("day")
+        plus = newest.select(day, F.lit(1).cast("long").alias("claims"), F.col("redeemed").alias("redemptions"))
+        minus = previous.select(day, F.lit(-1).cast("long").alias("claims"),
                                 (-F.col("redeemed")).alias("redemptions"))
         changes = (plus.unionByName(minus).groupBy("day")
                    .agg(F.sum("claims").cast("long").alias("claims"),
                         F.sum("redemptions").cast("long").alias("redemptions")))
-        write_batch(newest, state, "voucher_days", batch_id)
         write_batch(changes, state, "day_changes", batch_id)
-        # Everything this batch persisted is written now; free it before the next one.
-        spark.catalog.clearCache()
 
     return handle
 
@@ -69,8 +71,19 @@ def run_trend_stream(spark: SparkSession, source: str, state: str, file_glob: st
 
 
 def current_trend(spark: SparkSession, state: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """The trend for ``as_of`` from the per-day state (exact when ``as_of`` is a midnight)."""
-    start = (as_datetime(as_of) - timedelta(days=days))
-    first_day = start.date() if start.time() == start.time().min else start.date() + timedelta(days=1)
-    d = day_state(spark, state).filter((F.col("day") >= F.lit(first_day)) & (F.col("claims") > 0))
-    return d.select("day", "claims", "redemptions", pct("redemptions", "claims").alias("rate"))
+    """The trend for any instant ``as_of``.
+
+    Whole days come from the per-day counts. The first day may be part of a
+    day; it is counted from the vouchers that ever had that day as their date.
+    """
+    start = as_datetime(as_of) - timedelta(days=days)
+    first, next_day = start.date(), start.date() + timedelta(days=1)
+    whole = day_state(spark, state).where(F.col("day") >= F.lit(next_day))
+    versions = read_batches(spark, state, "voucher_versions", VERSIONS)
+    then = versions.where((F.col("created_at") >= F.lit(first).cast("timestamp_ntz"))
+                          & (F.col("created_at") < F.lit(next_day).cast("timestamp_ntz"))).select("id").distinct()
+    part = (_latest_versions(versions, then)
+            .where((F.col("created_at") >= ntz(start)) & (F.to_date("created_at") == F.lit(first)))
+            .groupBy(F.to_date("created_at").alias("day")).agg(F.count("*").alias("claims"), F.sum("redeemed").alias("redemptions")))
+    return (whole.unionByName(part).where("claims > 0")
+            .select("day", "claims", "redemptions", pct("redemptions", "claims").alias("rate")))
