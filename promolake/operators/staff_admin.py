@@ -35,8 +35,8 @@ class CreateStaffResult:
     created: DataFrame
     staff_before: DataFrame
 
-    def staff(self) -> DataFrame:
-        base = max_value(self.staff_before, "id")
+    def staff(self, first_id: int | None = None) -> DataFrame:
+        base = max_value(self.staff_before, "id") if first_id is None else first_id - 1
         rows = with_position(self.created, [F.col("ts").asc(), F.col("request_id").asc()], name="__pos")
         new = rows.select((F.lit(base) + F.col("__pos")).alias("id"), "username", "employee_id", "role",
                           "province", "region", "area", "permissions", F.col("ts").alias("created_at"))

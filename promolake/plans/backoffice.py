@@ -1,11 +1,11 @@
 """Apply the whole back-office feed: each call routed to its handler.
 
-Handlers run route by route in a fixed order (campaigns, then staff, then
-shops), each against the tables the previous handler produced; inside a
-route, calls apply in (ts, request_id) order. Calls of different routes are
-therefore not interleaved by time (a shop deleted and re-linked within one
-feed is seen in route order). Route-level role lists are enforced first,
-so a call its route does not allow gets 'forbidden' or 'unauthenticated'.
+The result is that of one call at a time in (ts, request_id) order, each
+seeing all changes by earlier ones. Calls that do not depend on each other
+are applied together in turns (see ``turns``). In a turn, handlers run route
+by route, each against the tables the previous handler produced. Access is
+judged on the staff of the turn, so a call its route does not allow gets
+'forbidden' or 'unauthenticated' and changes nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolake.operators import campaign_admin, messages, shop_admin, staff_admin
+from promolake.operators.ranking import max_value
 from promolake.operators.requests import distinct_requests
 from promolake.operators.views import audit_access
+from promolake.plans.turns import highest_named, touched, waiting
 from promolake.session import join_path, new_work_dir
 from promolake.sources.tables import Tables
 
@@ -68,9 +70,26 @@ def _tag(df: DataFrame, route: str) -> DataFrame:
 
 def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_roles: bool = True,
                        folder: str | None = None) -> BackOfficeResult:
-    """Apply every call; intermediate table versions go to ``folder`` (a new run folder by default)."""
+    """Apply every call in time order; intermediate table versions go to ``folder`` (a new run folder by default)."""
     settle = Settler(api_requests.sparkSession, folder)
-    reqs = distinct_requests(api_requests)
+    left = settle.frame(distinct_requests(api_requests))
+    things = settle.frame(touched(left, tables))
+    named = highest_named(left)
+    done = None
+    while done is None or not left.isEmpty():
+        later = waiting(things, settle.frame)
+        turn = _apply_turn(left.join(later, "request_id", "left_anti"), tables, settle, named, enforce_route_roles)
+        tables = turn.tables
+        done = turn if done is None else BackOfficeResult(
+            outcomes=done.outcomes.unionByName(turn.outcomes), tables=tables,
+            events=done.events.unionByName(turn.events), outbox=done.outbox.unionByName(turn.outbox))
+        left = settle.frame(left.join(later, "request_id", "left_semi"))
+        things = settle.frame(things.join(later, "request_id", "left_semi"))
+    return done
+
+
+def _apply_turn(reqs: DataFrame, tables: Tables, settle: Settler, named: int, enforce_route_roles: bool) -> BackOfficeResult:
+    """Apply calls that do not depend on each other, route by route."""
     parts = []
     if enforce_route_roles:
         access = audit_access(reqs, tables.staff)
@@ -110,7 +129,7 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
     if "users.create" in routes:
         made = staff_admin.create_staff(reqs, t.staff)
         parts.append(_tag(made.outcomes, "users.create"))
-        t = settle(t.replace(staff=made.staff()), "staff")
+        t = settle(t.replace(staff=made.staff(max(named, max_value(t.staff, "id")) + 1)), "staff")
     if "users.update_me" in routes:
         renamed = staff_admin.rename_staff(reqs, t.staff)
         parts.append(_tag(renamed.outcomes, "users.update_me"))
@@ -136,7 +155,7 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
     if "shops.create" in routes:
         registered = shop_admin.register_shops(reqs, t.shops, t.staff)
         parts.append(_tag(registered.outcomes, "shops.create"))
-        new_shops = settle.frame(registered.new_shops())
+        new_shops = settle.frame(registered.new_shops(max(named, max_value(t.shops, "id")) + 1))
         t = settle(t.replace(shops=t.shops.unionByName(new_shops.select(*t.shops.columns))), "shops")
     if "shops.map_qr" in routes:
         linked = shop_admin.link_qr_codes(reqs, t.shops)
@@ -154,7 +173,7 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
         events = events.unionByName(messages.registration_events(None, new_shops))
     if link_events is not None:
         events = events.unionByName(link_events)
-    events = events.select(*messages.EVENT_COLUMNS)
+    events = settle.frame(events.select(*messages.EVENT_COLUMNS))
     t = t.replace(activity_logs=messages.append_activity(events, t.activity_logs))
     if new_shops is not None:
         outbox = messages.registration_messages(new_shops)
@@ -170,4 +189,4 @@ def apply_api_requests(api_requests: DataFrame, tables: Tables, enforce_route_ro
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return BackOfficeResult(outcomes=out, tables=t, events=events, outbox=outbox)
+    return BackOfficeResult(outcomes=settle.frame(out), tables=t, events=events, outbox=settle.frame(outbox))
