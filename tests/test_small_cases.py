@@ -211,12 +211,12 @@ def test_shop_ids_never_truncate(spark):
 
 
 def test_export_round_trip(spark):
-    folder = os.path.join(tempfile.mkdtemp(prefix="promolake-export-test-"), "out.csv")
+    path = os.path.join(tempfile.mkdtemp(prefix="promolake-export-test-"), "out.csv")
     lines = spark.createDataFrame([(0, 1, '"a ""quoted"" value"'), (1, 2, '"é, ü"'), (1, 1, '"first"')],
                                   "section int, line_no long, line string")
-    write_lines(lines, folder)
-    raw = open([os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-")][0], "rb").read()
+    write_lines(lines, path)
+    raw = open(path, "rb").read()
     assert raw.startswith("﻿".encode()) and raw.count(b"\r\n") == 3
     # Spark's line reader skips a leading byte order mark.
-    assert [r[0] for r in read_lines(spark, folder).collect()] == [
+    assert [r[0] for r in read_lines(spark, path).collect()] == [
         '"a ""quoted"" value"', '"first"', '"é, ü"']
