@@ -29,6 +29,24 @@ def customer_cohorts(vouchers: DataFrame) -> DataFrame:
             .select("cohort", "months_after", "cohort_size", "customers", "claims", "redeemed", pct("customers", "cohort_size").alias("retention")))
 
 
+def campaign_overlap(vouchers: DataFrame) -> DataFrame:
+    """Pairs of campaigns with customers in common, and their share of the smaller campaign's customers.
+
+    Customers with the same campaigns are counted together first, so pairs are
+    formed once for each combination of campaigns and not for each customer.
+    """
+    claims = vouchers.select(local_mobile("customer_mobile").alias("mobile"), "campaign_id").where("mobile != '' and campaign_id is not null").distinct()
+    sizes = claims.groupBy("campaign_id").agg(F.count("*").alias("customers"))
+    sets = claims.groupBy("mobile").agg(F.array_sort(F.collect_set("campaign_id")).alias("campaigns")).groupBy("campaigns").agg(F.count("*").alias("n"))
+    pairs = (sets.where(F.size("campaigns") > 1).select("n", "campaigns", F.posexplode("campaigns").alias("at", "campaign_a"))
+             .select("n", "campaign_a", F.explode(F.slice("campaigns", F.col("at") + 2, F.size("campaigns"))).alias("campaign_b"))
+             .groupBy("campaign_a", "campaign_b").agg(F.sum("n").alias("shared")))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("campaign_id").alias(f"campaign_{side}"), F.col("customers").alias(f"customers_{side}")), f"campaign_{side}")
+    return pairs.select("campaign_a", "campaign_b", "customers_a", "customers_b", "shared",
+                        pct("shared", F.least("customers_a", "customers_b")).alias("overlap_pct"))
+
+
 def undelivered_codes(vouchers: DataFrame, sms_logs: DataFrame) -> DataFrame:
     """Vouchers that can still be redeemed and whose code was never sent since the message log began.
 

@@ -531,6 +531,46 @@ def shop_settlement(spark, path):
     return run(_t(spark, path, "redemptions"), _t(spark, path, "vouchers"), _t(spark, path, "campaigns"))
 
 
+def redemption_propensity(spark, path, as_of="2024-01-01 00:00:00"):
+    """Chance that a recent claim is redeemed within two weeks; the learned model is stored with the run."""
+    from promolake.operators.propensity import redemption_propensity as run
+    from promolake.session import join_path, new_work_dir
+    model = join_path(new_work_dir(spark, "propensity"), "model")
+    return run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), as_of, model)
+
+
+def shop_activity_summary(spark, path):
+    """Monthly logins, QR links and redemptions of each shop's distributor, beside the shop's own redemptions."""
+    from promolake.operators.distributors import shop_activity_summary as run
+    return run(_t(spark, path, "shops"), _t(spark, path, "activity_logs"), _t(spark, path, "redemptions"))
+
+
+def liability_rollforward(spark, path, last_month="2023-12-01"):
+    """Monthly accounts of open vouchers per campaign."""
+    from promolake.operators.settlement import liability_rollforward as run
+    return run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), _t(spark, path, "campaigns"), last_month)
+
+
+def campaign_overlap(spark, path):
+    """Pairs of campaigns that reach the same customers."""
+    from promolake.operators.customers import campaign_overlap as run
+    return run(_t(spark, path, "vouchers"))
+
+
+def code_guessing_runs(spark, path):
+    """Series of unknown codes tried at one shop, and the scan that then worked."""
+    from promolake.operators.guessing import code_guessing_runs as run
+    return run(_t(spark, path, "redemption_requests"), _t(spark, path, "vouchers"))
+
+
+def claim_journeys(spark, path):
+    """Write one wide row per voucher, from ad to shop, in a folder for each month of claims."""
+    from promolake.operators.journeys import claim_journeys as run, write_by_month
+    from promolake.session import join_path, new_work_dir
+    tables = {name: _t(spark, path, name) for name in ("vouchers", "campaigns", "sms_logs", "redemptions", "shops", "staff")}
+    return write_by_month(run(**tables), join_path(new_work_dir(spark, "journeys"), "claims")).drop("month")
+
+
 # ---------------------------------------------------------------- data quality and maintenance
 
 def constraint_violations(spark, path):
