@@ -47,6 +47,12 @@ def campaign_overlap(vouchers: DataFrame) -> DataFrame:
                         pct("shared", F.least("customers_a", "customers_b")).alias("overlap_pct"))
 
 
+def redeemable() -> Column:
+    """Whether a voucher's status lets a shop redeem it."""
+    spent = F.coalesce(F.col("claim_status").isin("redeemed", "expired", "disabled"), F.lit(False))
+    return ~(spent | F.col("expiry_status").eqNullSafe("expired"))
+
+
 def undelivered_codes(vouchers: DataFrame, sms_logs: DataFrame) -> DataFrame:
     """Vouchers that can still be redeemed and whose code was never sent since the message log began.
 
@@ -54,10 +60,9 @@ def undelivered_codes(vouchers: DataFrame, sms_logs: DataFrame) -> DataFrame:
     the message. Once they are logged as sent, nothing is left.
     """
     begun = sms_logs.agg(F.min("created_at").alias("begun"))
-    spent = F.coalesce(F.col("claim_status").isin("redeemed", "expired", "disabled"), F.lit(False)) | F.col("expiry_status").eqNullSafe("expired")
     tried = (sms_logs.where("related_id is not null").groupBy(F.col("related_id").alias("claim_id"))
              .agg(F.count("*").alias("attempts"), F.max(F.coalesce(F.col("status") == "sent", F.lit(False))).alias("sent")))
-    waiting = vouchers.where(~spent).join(F.broadcast(begun), F.col("created_at") >= F.col("begun"))  # one row
+    waiting = vouchers.where(redeemable()).join(F.broadcast(begun), F.col("created_at") >= F.col("begun"))  # one row
     return (waiting.join(tried, "claim_id", "left").where(~F.coalesce("sent", F.lit(False)))
             .select("id", "claim_id", gateway_mobile("customer_mobile").alias("recipient"), F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
                     F.when(F.col("attempts") > 0, F.lit("failed")).otherwise(F.lit("not_logged")).alias("reason"), "voucher_code"))

@@ -551,6 +551,12 @@ def liability_rollforward(spark, path, last_month="2023-12-01"):
     return run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), _t(spark, path, "campaigns"), last_month)
 
 
+def forecast_redemption_cost(spark, path, as_of="2024-01-01 00:00:00"):
+    """Expected redemptions of open vouchers and their cost, per running campaign."""
+    from promolake.operators.forecast import forecast_redemption_cost as run
+    return run(_t(spark, path, "vouchers"), _t(spark, path, "redemptions"), _t(spark, path, "campaigns"), as_of)
+
+
 def campaign_overlap(spark, path):
     """Pairs of campaigns that reach the same customers."""
     from promolake.operators.customers import campaign_overlap as run
