@@ -545,6 +545,14 @@ def shop_activity_summary(spark, path):
     return run(_t(spark, path, "shops"), _t(spark, path, "activity_logs"), _t(spark, path, "redemptions"))
 
 
+def assign_shops_to_distributors(spark, path):
+    """Give shops without a distributor one of their territory, and write the shops with them."""
+    from promolake.operators.assignment import assign_shops_to_distributors as run, with_new_distributors
+    shops = _t(spark, path, "shops")
+    assigned = step(run(shops, _t(spark, path, "staff")), "assigned-shops")
+    return publish(spark, "assign-shops", "assigned", shops=with_new_distributors(shops, assigned), assigned=assigned)
+
+
 def liability_rollforward(spark, path, last_month="2023-12-01"):
     """Monthly accounts of open vouchers per campaign."""
     from promolake.operators.settlement import liability_rollforward as run
