@@ -11,17 +11,14 @@ def fold(key: Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, held: Column, rows: int, max_bytes: int | None = None,
+def training_texts(docs: DataFrame, labels: DataFrame, label: str, held: Column, rows: int,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """(label, text) of at most ``rows`` labelled texts outside the held-out fold.
 
-    The sample is drawn by hash and has the same rows in each run. With
-    ``max_bytes``, longer texts are not learned from.
+    The sample is drawn by hash and has the same rows in each run.
     """
     chosen = (labels.where(~held & F.col(label).isNotNull()).select(F.col(key).alias("__key"), F.col(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("__key"), "__key").limit(rows))
     texts = docs.select(F.col(key).alias("__doc"), F.col(text).alias("__text"))
-    if max_bytes:
-        texts = texts.where(F.octet_length("__text") <= max_bytes)
     # At most ``rows`` pairs of an id and a label.
     return texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__key")).select("label", F.col("__text").alias("text"))

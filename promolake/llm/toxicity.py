@@ -14,15 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolake.llm.labelled import fold, training_texts
-from promolake.llm.texts import byte_rows, slices
+from promolake.llm.texts import byte_rows, settled, slices
 from promolake.llm.word_hashes import ALNUM, stems_of, words_of
 
 SAMPLE_ROWS = 12_000    # labelled documents to learn from
-SAMPLE_BYTES = 30_000   # length up to which one is learned from
 BUCKET_BITS = 18        # word weights, by hash
 STEMS = (4, 6)          # bytes of word beginnings that have weights too, for words not seen in training
 SIGNAL = 4.0            # standard errors by which a word must be commoner in toxic documents to get a weight
@@ -83,36 +83,74 @@ def _owners(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds)), np.repeat(np.arange(len(counts)), counts)
 
 
-def telling_words(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
-    """For each bucket, whether its words are clearly commoner in toxic texts."""
+def word_counts(sample: DataFrame) -> np.ndarray:
+    """How many clean and toxic texts hold words of each bucket; the last column counts the texts."""
     size = 1 << BUCKET_BITS
-    seen = np.zeros((2, size))
-    for start, stop in slices(texts):
-        found = sentences_of(texts[start:stop])
-        document, sentence = _owners(found)
-        pairs = np.unique(document[sentence][:, None] * size + found.words)
-        for side in (0, 1):
-            seen[side] += np.bincount(pairs[labels[start + pairs // size] == side] % size, minlength=size)
-    clean, toxic = (labels == 0).sum(), (labels == 1).sum()
-    share = (seen.sum(axis=0) + 1) / (len(labels) + 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, size + 1), np.int64)
+        for batch in batches:
+            labels, texts = batch.column(0).to_numpy() > 0, byte_rows(batch)
+            seen[:, size] += np.bincount(labels, minlength=2)
+            for start, stop in slices(texts):
+                found = sentences_of(texts[start:stop])
+                document, sentence = _owners(found)
+                pairs = np.unique(document[sentence][:, None] * size + found.words)
+                for side in (0, 1):
+                    seen[side, :size] += np.bincount(pairs[labels[start + pairs // size] == side] % size, minlength=size)
+        side, bucket = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(side), pa.array(bucket), pa.array(seen[side, bucket])], ["side", "bucket", "n"])
+
+    counts = (sample.mapInArrow(count, "side long, bucket long, n long")
+              .groupBy("side", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    seen = np.zeros((2, size + 1))
+    seen[counts["side"], counts["bucket"]] = counts["n"]
+    return seen
+
+
+def telling_words(seen: np.ndarray) -> np.ndarray:
+    """For each bucket, whether its words are clearly commoner in toxic texts."""
+    (clean, toxic), seen = seen[:, -1], seen[:, :-1]
+    share = (seen.sum(axis=0) + 1) / (clean + toxic + 2)
     error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
     return seen[1] / toxic - seen[0] / clean > SIGNAL * error
 
 
-def train(texts: list[bytes], labels: np.ndarray) -> Model:
-    """Fit word weights to document labels (0 or 1) through the noisy-or, with Adam on all texts at once."""
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    if not len(labels) or labels.min() == labels.max():
-        return Model(weights, 0.0 if len(labels) and labels[0] else -10.0)
-    known, parts, n = telling_words(texts, labels), [], 0
-    for start, stop in slices(texts):
-        found = sentences_of(texts[start:stop])
-        document, sentence = _owners(found)
-        kept = known[found.words]
-        parts.append((document + start, np.broadcast_to(sentence[:, None] + n, kept.shape)[kept], found.words[kept]))
-        n += len(document)
-    document, sentence, words = map(np.concatenate, zip(*parts))
-    bounds = np.searchsorted(document, np.arange(len(texts) + 1))
+def bags(sample: DataFrame, known: np.ndarray) -> pa.Table:
+    """(label, sentences, sentence, word) of each text: its number of sentences, and where its known words stand."""
+    shared = sample.sparkSession.sparkContext.broadcast(known)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = byte_rows(batch)
+            for start, stop in slices(texts):
+                found = sentences_of(texts[start:stop])
+                document, sentence = _owners(found)
+                word, column = np.nonzero(shared.value[found.words])
+                ends = np.searchsorted(document[sentence[word]], np.arange(stop - start + 1)).astype(np.int32)
+                places = sentence[word] - found.bounds[document[sentence[word]]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, stop - start), pa.array(np.diff(found.bounds).astype(np.int64)),
+                     *(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+                       for values in (places, found.words[word, column]))], ["label", "sentences", "sentence", "word"])
+
+    return sample.mapInArrow(reduce, "label double, sentences long, sentence array<int>, word array<int>").toArrow()
+
+
+def train(sample: DataFrame) -> Model:
+    """Fit word weights to the labels (0 or 1) of whole texts through the noisy-or, with Adam on all texts at once.
+
+    Tasks read the texts; only places of telling words come to the driver.
+    """
+    weights, seen = np.zeros(1 << BUCKET_BITS, np.float32), word_counts(sample)
+    if not seen[:, -1].all():
+        return Model(weights, 0.0 if seen[1, -1] else -10.0)
+    table = bags(sample, telling_words(seen)).combine_chunks()
+    labels, texts = table["label"].to_numpy(), len(table)
+    bounds = np.concatenate(([0], np.cumsum(table["sentences"].to_numpy())))
+    n, document = int(bounds[-1]), np.repeat(np.arange(texts), np.diff(bounds))
+    sentence = pc.list_flatten(table["sentence"]).to_numpy() + np.repeat(bounds[:-1], pc.list_value_length(table["sentence"]).to_numpy())
+    words = pc.list_flatten(table["word"]).to_numpy()
     vocabulary, words = np.unique(words, return_inverse=True)
     parameters = np.zeros(len(vocabulary) + 1)  # the last is the bias
     parameters[-1] = -6.0
@@ -121,7 +159,7 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model:
         logits = np.clip(np.bincount(sentence, parameters[words], n) + parameters[-1], -30, 30)
         clean = _sums(np.logaddexp(0, logits), bounds)  # -log of the chance that no sentence is toxic
         pull = np.where(labels > 0, -np.exp(-clean) / np.maximum(-np.expm1(-clean), 1e-6), 1.0)
-        slope = pull[document] / (1 + np.exp(-logits)) / len(texts)
+        slope = pull[document] / (1 + np.exp(-logits)) / texts
         gradient = np.append(np.bincount(words, slope[sentence], len(vocabulary)), slope.sum())
         gradient[:-1] += 1e-4 * parameters[:-1]
         mean = 0.9 * mean + 0.1 * gradient
@@ -141,9 +179,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     Labels of the held-out fold are never read.
     """
     held = fold(F.col(key), FOLDS) == HELD_OUT
-    sample = training_texts(docs, labels, "toxic", held, SAMPLE_ROWS, SAMPLE_BYTES, key, text).toArrow()
-    model = train(byte_rows(sample.combine_chunks().to_batches()[0]) if len(sample) else [],
-                  sample.column("label").to_numpy() if len(sample) else np.zeros(0))
+    sample = settled(training_texts(docs, labels, "toxic", held, SAMPLE_ROWS, key=key, text=text), "toxicity-sample")
+    model = train(sample)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     sentence = pa.struct([("start", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())])
 
