@@ -2,10 +2,10 @@
 
 The vocabulary joins no piece over a word start, so a text's count is the sum
 over its pre-tokens (a run of blanks with the word after it). Lengths of
-frequent pre-tokens, found on a bounded sample, are broadcast as one compact
-table; each worker encodes the rest with the library and keeps the lengths in
-a bounded cache. Both tiers only save time: every pre-token of every text is
-counted, and none is shuffled.
+frequent pre-tokens are broadcast as one compact table; each worker encodes
+the rest with the library and keeps the lengths in a bounded cache. What is
+frequent is found over the whole corpus, from a short list of each task. Both
+tiers only save time: every pre-token of every text is counted where it stands.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from promolake.llm.texts import byte_rows
 
 MARK = "▁"  # how the vocabulary writes a blank
 PRE_TOKEN = re.compile(" +[^ ]*")
-SAMPLE_ROWS = 2000       # texts that the frequent table is learned from
-SAMPLE_CHARS = 20_000    # longer texts are left out of that sample
+COUNTED = 400_000        # pre-tokens that a task counts at once; beyond that it forgets the rarer half
+SUMMARY_SIZE = 20_000    # pre-tokens that a task reports as frequent
 TABLE_SIZE = 50_000      # entries of the broadcast table
 CACHE_SIZE = 500_000     # lengths that a worker keeps
 CACHED_CHARS = 64        # longer pre-tokens are encoded anew each time
@@ -61,14 +61,26 @@ class Lengths(dict):
 _LENGTHS: dict[str, Lengths] = {}  # of this worker, by the digest of the model
 
 
+def frequent_pieces(df: DataFrame, text: str) -> list[str]:
+    """The most frequent pre-tokens of the whole corpus, merged from one bounded summary a task."""
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for value in byte_rows(batch, text):
+                counts.update(pre_tokens(value.decode()))
+                if len(counts) > COUNTED:
+                    counts = Counter(dict(counts.most_common(COUNTED // 2)))
+        top = [(piece, n) for piece, n in counts.most_common(SUMMARY_SIZE) if len(piece) <= CACHED_CHARS]
+        yield pa.RecordBatch.from_arrays([pa.array([piece for piece, _ in top], pa.string()),
+                                          pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
+
+    merged = df.select(text).mapInArrow(summarise, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return [row.piece for row in merged.orderBy(F.desc("n"), "piece").limit(TABLE_SIZE).collect()]
+
+
 def frequent_lengths(df: DataFrame, text: str, model: bytes) -> dict[str, int]:
-    """Lengths of the most frequent pre-tokens of a bounded sample."""
-    rows = df.where(F.length(text) <= SAMPLE_CHARS).select(text).limit(SAMPLE_ROWS).toLocalIterator()
-    counts: Counter[str] = Counter()
-    for row in rows:
-        counts.update(pre_tokens(row[0]))
     lengths = Lengths(model, {})
-    return {piece: lengths[piece] for piece, _ in counts.most_common(TABLE_SIZE) if len(piece) <= CACHED_CHARS}
+    return {piece: lengths[piece] for piece in frequent_pieces(df, text)}
 
 
 def count_tokens(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text",
