@@ -20,6 +20,7 @@ from promolake.llm.texts import byte_rows, settled, slices
 from promolake.llm.word_hashes import ALNUM, words_of
 
 WIDTH = 13        # words of a window
+SLOP = 3          # words by which the terms of an inexact match may be out of place
 RAREST = 2        # terms of a window whose lists are intersected
 FILTER_BITS = 23  # size of the term filter sent to all tasks: 8 MB for any number of terms
 
@@ -122,19 +123,23 @@ def candidate_starts(index: DataFrame, rare: DataFrame) -> DataFrame:
                     F.size("terms").alias("width"), (there == F.col("terms")).alias("equal")))
 
 
-def phrase_matches(starts: DataFrame) -> DataFrame:
-    """(key, item, start, width): exact occurrences, where the lists of all rare terms meet."""
-    return (starts.groupBy("key", "item", "window", "start", "width", "need")
-            .agg(F.count_distinct("role").alias("lists"), F.bool_and("equal").alias("equal"))
-            .where((F.col("lists") == F.col("need")) & F.col("equal")).select("key", "item", "start", "width"))
+def window_matches(starts: DataFrame, slop: int = SLOP) -> DataFrame:
+    """(key, item, start, width, exact): where windows occur word for word, and where nearly so.
 
-
-def proximity_matches(starts: DataFrame, slop: int = 3) -> DataFrame:
-    """(key, item, start, width): inexact occurrences, whose rare terms stand within ``slop`` words of their places."""
+    An exact occurrence is where the lists of all rare terms meet and all
+    words agree. Nearly, two rare terms stand within ``slop`` words of their
+    places, but other words, or words between them, differ. Where one of the
+    two is missing, only other windows of the item can tell.
+    """
     order = Window.partitionBy("key", "item", "window").orderBy("start", "role")
-    near = starts.withColumns({"__role": F.lag("role").over(order), "__start": F.lag("start").over(order)})
-    return (near.where(~F.col("equal") & (F.col("role") != F.col("__role")) & (F.col("start") - F.col("__start") <= slop))
-            .select("key", "item", "start", "width").distinct())
+    other = (F.lag("role").over(order) != F.col("role")) & ~F.lag("equal").over(order)
+    near = other & ~F.col("equal") & (F.col("start") - F.lag("start").over(order) <= slop)
+    # Both steps need the rows of a window in a text together, so they are shuffled once.
+    return (starts.withColumn("near", F.coalesce(near, F.lit(False)))
+            .groupBy("key", "item", "window", "start", "width", "need")
+            .agg(F.count_distinct("role").alias("lists"), F.bool_and("equal").alias("equal"), F.bool_or("near").alias("near"))
+            .withColumn("exact", (F.col("lists") == F.col("need")) & F.col("equal"))
+            .where(F.col("exact") | F.col("near")).select("key", "item", "start", "width", "exact"))
 
 
 def covered_words(matches: DataFrame) -> DataFrame:
@@ -151,17 +156,21 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     A text is contaminated if a twentieth of its words or more lie in exact
     occurrences of test windows. Null and wordless texts have no words and
     are clean. Rows that share a key are taken for copies of one text.
+    ``n_near_items`` counts items of which a window occurs with a few words
+    changed, added or left out; this is for review and decides nothing.
     """
     windows = settled(test_windows(items), "test-windows")
     counts = term_counts(docs, windows.select(F.explode("terms").alias("term")), text)
     rare = settled(rarest_terms(windows, counts), "rare-terms")
     index = settled(build_index(docs, rare, key, text), "term-index")
-    matches = settled(phrase_matches(candidate_starts(index, rare)), "phrases")
-    found = matches.groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    hits = covered_words(matches).join(found, "key").withColumnRenamed("key", "__key")
+    matches = settled(window_matches(candidate_starts(index, rare)), "matches")
+    found = matches.groupBy("key").agg(F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
+                                       F.count_distinct(F.when(~F.col("exact"), F.col("item"))).alias("n_near_items"))
+    hits = found.join(covered_words(matches.where("exact")), "key", "left").withColumnRenamed("key", "__key")
     joined = index.select("key", "n_words").join(hits, F.col("key").eqNullSafe(F.col("__key")), "left")
     n_hit, listed = F.coalesce("n_hit", F.lit(0)).cast("long"), F.coalesce("items", F.array().cast("array<string>"))
     return joined.select(F.col("key").alias(key), "n_words", n_hit.alias("n_hit"),
                          F.size(listed).cast("long").alias("n_items"),
                          F.sha2(F.array_join(listed, ",").cast("binary"), 256).alias("items_sha256"),
-                         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+                         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+                         F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items"))

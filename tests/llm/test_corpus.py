@@ -100,6 +100,53 @@ def test_contamination_finds_items_and_leaves_others(spark, docs, rows, empty):
     assert contamination.contamination(empty, items).count() == 0
 
 
+def test_contamination_equals_a_word_by_word_search(spark):
+    """Few different words, so that windows overlap, repeat and share their rarest terms."""
+    rng = random.Random(4)
+    vocabulary = ["a", "B", "c", "über", "7"] + [f"w{i}" for i in range(12)]
+    items = [(f"i{k}", " ".join(rng.choices(vocabulary, k=rng.choice([1, 2, 5, 13, 20])))) for k in range(25)]
+    docs = []
+    for k in range(150):
+        parts = [" ".join(rng.choices(vocabulary, k=rng.randrange(60)))]
+        if k % 2:
+            words = rng.choice(items)[1].split()
+            parts.append(", ".join(words[rng.randrange(3):]))
+        docs.append((k, "; ".join([*parts, " ".join(rng.choices(vocabulary, k=rng.randrange(200)))])))
+
+    def words_in(text):
+        return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+    want = {}
+    for key, text in docs:
+        words, hit, found = words_in(text), set(), set()
+        for item, phrase in items:
+            terms = words_in(phrase)
+            for window in {tuple(terms[i:i + 13]) for i in range(max(1, len(terms) - 12))} - {()}:
+                for at in range(len(words) - len(window) + 1):
+                    if tuple(words[at:at + len(window)]) == window:
+                        hit |= set(range(at, at + len(window)))
+                        found.add(item)
+        want[key] = (len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(),
+                     bool(hit) and 20 * len(hit) >= len(words))
+    got = contamination.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:6] for r in got} == want
+
+
+def test_changed_passages_are_near_matches_only(spark):
+    item = "seven grey herons crossed the frozen harbour before dawn while fishermen slept soundly"
+    texts = [item, item.replace("the frozen", "a frozen"), item.replace("while", "while all the"), "grey dawn, and seven fishermen", None]
+    docs = spark.createDataFrame([(i, t and f"at first {t} and so on") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in contamination.contamination(docs, spark.createDataFrame([("x", item)], "item_id string, text string")).collect()}
+    assert [(got[i].n_items, got[i].n_near_items, got[i].contaminated) for i in range(5)] == [
+        (1, 0, True), (0, 1, False), (0, 1, False), (0, 0, False), (0, 0, False)]
+
+
+def test_frequent_words_come_from_all_texts(spark):
+    docs = spark.createDataFrame([(i, "early words " * 3 if i < 50 else "later " * 40) for i in range(100)], "doc_id long, text string")
+    assert token_counts.frequent_pieces(docs.repartition(7), "text")[0] == " later"
+
+
 def test_encodings_equal_the_libraries(spark, docs, rows, tmp_path):
     rows = [*rows, (99, "one" + "\n" * 1_100_000 + "two")]
     docs = spark.createDataFrame([(k, t, 1, 2, "x") for k, t in rows], SCHEMA)
