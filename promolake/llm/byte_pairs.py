@@ -219,15 +219,14 @@ class Codec:
         return b"".join(map(self.names.__getitem__, ids))
 
 
-_CODECS: dict[str, Codec] = {}  # of this worker, by the digest of the rank file
+class Shipped:
+    """A rank file on its way to the workers, where it arrives as a codec."""
 
+    def __init__(self, data: bytes):
+        self.data = data
 
-def _codec(data: bytes) -> Codec:
-    name = hashlib.sha256(data).hexdigest()
-    if name not in _CODECS:
-        _CODECS.clear()
-        _CODECS[name] = Codec(data)
-    return _CODECS[name]
+    def __reduce__(self):
+        return Codec, (self.data,)
 
 
 def encode_texts(df: DataFrame, rank_file: bytes, key: str = "doc_id", text: str = "text",
@@ -237,12 +236,13 @@ def encode_texts(df: DataFrame, rank_file: bytes, key: str = "doc_id", text: str
     Gives (key, n_tokens, ids_sha256, decoded_sha256) and, if asked, the ids
     themselves as ``ids`` array<int>. A null text is encoded as an empty one.
     """
-    shared = df.sparkSession.sparkContext.broadcast(rank_file)
+    # As a broadcast, a worker keeps the codec and all it has learned from task to task and drops it with the next job.
+    shared = df.sparkSession.sparkContext.broadcast(Shipped(rank_file))
     kind = df.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = shared.value
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             texts = byte_rows(batch, text)

@@ -173,6 +173,17 @@ def test_encodings_equal_the_libraries(spark, docs, rows, tmp_path):
     assert {r.doc_id: r.n_tokens for r in counted} == {k: len(pieces.encode(t or "")) for k, t in rows}
 
 
+def test_workers_drop_the_encoder_with_the_next_job(spark, docs):
+    byte_pairs.encode_texts(docs, tokenizer_bytes("byte_bpe_50k.tiktoken")).collect()
+
+    def held(_):
+        import gc
+        gc.collect()
+        yield sum(isinstance(x, byte_pairs.Codec) for x in gc.get_objects())
+
+    assert set(spark.sparkContext.parallelize(range(16), 16).mapPartitions(held).collect()) == {0}
+
+
 def test_prefixes_survive_appends_and_edits():
     vocabulary = byte_pairs.Vocabulary(byte_pairs.read_ranks(tokenizer_bytes("byte_bpe_50k.tiktoken")))
     prefixes = byte_pairs.Prefixes(vocabulary, b"understand")
