@@ -22,6 +22,7 @@ from promolake.streaming.batches import BATCH, file_stream, read_batches, run_to
 
 VERSIONS = T.StructType([T.StructField("id", T.LongType()), T.StructField("created_at", T.TimestampNTZType()),
                          T.StructField("redeemed", T.LongType())])
+REPLACED = T.StructType(VERSIONS.fields[1:])
 DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("claims", T.LongType()),
                      T.StructField("redemptions", T.LongType())])
 
@@ -29,8 +30,8 @@ DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("claims",
 def _latest_versions(versions: DataFrame, ids: DataFrame) -> DataFrame:
     """The newest stored version of each of the vouchers ``ids``."""
     last = (versions.join(ids, "id", "left_semi").groupBy("id")
-            .agg(F.max(F.struct(F.col(BATCH), F.col("created_at"), F.col("redeemed"))).alias("__v")))
-    return last.select("id", F.col("__v.created_at").alias("created_at"), F.col("__v.redeemed").alias("redeemed"))
+            .agg(F.max_by("created_at", BATCH).alias("created_at"), F.max_by("redeemed", BATCH).alias("redeemed")))
+    return last.select("id", "created_at", "redeemed")
 
 
 def day_state(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
@@ -46,12 +47,13 @@ def trend_batch_handler(spark: SparkSession, state: str):
         rows = batch.select("id", "created_at",
                             F.when(F.col("claim_status") == "redeemed", 1).otherwise(0).cast("long")
                             .alias("redeemed"), F.monotonically_increasing_id().alias("__seq"))
-        newest = (rows.groupBy("id").agg(F.max(F.struct("__seq", "created_at", "redeemed")).alias("__v"))
-                  .select("id", F.col("__v.created_at").alias("created_at"), F.col("__v.redeemed").alias("redeemed")))
+        newest = rows.groupBy("id").agg(F.max_by("created_at", "__seq").alias("created_at"), F.max_by("redeemed", "__seq").alias("redeemed"))
         write_batch(newest, state, "voucher_versions", batch_id)
         versions = read_batches(spark, state, "voucher_versions", VERSIONS, batch_id + 1)
-        newest = versions.where(F.col(BATCH) == batch_id)
-        previous = _latest_versions(versions.where(F.col(BATCH) < batch_id), newest.select("id"))
+        newest, earlier = versions.where(F.col(BATCH) == batch_id), versions.where(F.col(BATCH) < batch_id)
+        if not earlier.isEmpty():
+            write_batch(_latest_versions(earlier, newest.select("id")).drop("id"), state, "replaced_versions", batch_id)
+        previous = read_batches(spark, state, "replaced_versions", REPLACED).where(F.col(BATCH) == batch_id)
         day = F.to_date("created_at").alias("day")
         plus = newest.select(day, F.lit(1).cast("long").alias("claims"), F.col("redeemed").alias("redemptions"))
         minus = previous.select(day, F.lit(-1).cast("long").alias("claims"),
@@ -74,16 +76,16 @@ def current_trend(spark: SparkSession, state: str, as_of=DEFAULT_AS_OF, days: in
     """The trend for any instant ``as_of``.
 
     Whole days come from the per-day counts. The first day may be part of a
-    day; it is counted from the vouchers that ever had that day as their date.
+    day; it is counted from the voucher versions of that time.
     """
     start = as_datetime(as_of) - timedelta(days=days)
-    first, next_day = start.date(), start.date() + timedelta(days=1)
+    next_day = start.date() + timedelta(days=1)
     whole = day_state(spark, state).where(F.col("day") >= F.lit(next_day))
-    versions = read_batches(spark, state, "voucher_versions", VERSIONS)
-    then = versions.where((F.col("created_at") >= F.lit(first).cast("timestamp_ntz"))
-                          & (F.col("created_at") < F.lit(next_day).cast("timestamp_ntz"))).select("id").distinct()
-    part = (_latest_versions(versions, then)
-            .where((F.col("created_at") >= ntz(start)) & (F.to_date("created_at") == F.lit(first)))
-            .groupBy(F.to_date("created_at").alias("day")).agg(F.count("*").alias("claims"), F.sum("redeemed").alias("redemptions")))
+    # A version that another replaced takes back what it added, so no version has to be looked up.
+    added = read_batches(spark, state, "voucher_versions", VERSIONS).select("created_at", F.lit(1).alias("sign"), "redeemed")
+    taken = read_batches(spark, state, "replaced_versions", REPLACED).select("created_at", F.lit(-1).alias("sign"), "redeemed")
+    part = (added.unionByName(taken).where((F.col("created_at") >= ntz(start)) & (F.col("created_at") < F.lit(next_day).cast("timestamp_ntz")))
+            .groupBy(F.to_date("created_at").alias("day"))
+            .agg(F.sum("sign").alias("claims"), F.sum(F.col("sign") * F.col("redeemed")).alias("redemptions")))
     return (whole.unionByName(part).where("claims > 0")
             .select("day", "claims", "redemptions", pct("redemptions", "claims").alias("rate")))

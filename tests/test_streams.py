@@ -102,6 +102,25 @@ def test_trend_stream_equals_batch_trend(spark, sf01, scratch):
     assert got == expected
 
 
+def test_first_day_of_the_trend_is_counted_without_a_join(spark, scratch):
+    """Made-up vouchers: one moves into the first day's part, one out of it, one is redeemed late."""
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    early, late = "2023-12-02 06:00:00", "2023-12-02 18:00:00"
+    batches = [[(1, early, "claimed"), (2, late, "claimed"), (3, late, "claimed")],
+               [(1, late, "claimed"), (2, early, "claimed"), (3, late, "claimed"), (3, late, "redeemed")]]
+    for i, rows in enumerate(batches):
+        f = os.path.join(source, f"part-{i}.parquet")
+        v = pd.DataFrame(rows, columns=["id", "created_at", "claim_status"])
+        v["created_at"] = pd.to_datetime(v["created_at"]).astype("datetime64[us]")
+        v.to_parquet(f, index=False)
+        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    run_trend_stream(spark, source, state)
+    trend = current_trend(spark, state, as_of="2024-01-01 12:00:00")
+    assert [(str(r.day), r.claims, r.redemptions, r.rate) for r in trend.collect()] == [("2023-12-02", 2, 1, 50.0)]
+    assert "Join" not in trend._jdf.queryExecution().executedPlan().toString()
+
+
 def test_office_stream_equals_router_and_restarts_cleanly(spark, scratch):
     from promolake.plans.backoffice import apply_api_requests
     from promolake.sources.tables import load_tables
