@@ -220,3 +220,23 @@ def test_export_round_trip(spark):
     # Spark's line reader skips a leading byte order mark.
     assert [r[0] for r in read_lines(spark, path).collect()] == [
         '"a ""quoted"" value"', '"first"', '"é, ü"']
+
+
+def test_unredeemed_vouchers_do_not_meet_in_one_task(spark):
+    from promolake.operators.journeys import claim_journeys
+    from promolake.sources.schemas import SMS_LOGS
+    vouchers = frame(spark, VOUCHERS, [{"id": i, "claim_id": f"CLM{i}", "campaign_id": f"C{i % 50}"} for i in range(400)])
+    empty = [frame(spark, schema, []) for schema in (CAMPAIGNS, SMS_LOGS)]
+    redemptions = frame(spark, REDEMPTIONS, [{"id": 1, "claim_id": "CLM7", "shop_id": "S1", "final_status": "redeemed"}])
+    shops = frame(spark, SHOPS, [{"id": 1, "shop_id": "S1", "shop_name": "Corner"}])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = claim_journeys(vouchers, *empty, redemptions, shops, frame(spark, STAFF, [])).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 400 and [(r.id, r.shop_name) for r in rows if r.shop_id] == [(7, "Corner")]
+    assert len({r.task for r in rows}) == 4
