@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from pyspark.sql import types as T
 from promolake.operators.claims import claim_vouchers
 from promolake.operators.columns import code_seed
 from promolake.operators.redemptions import redeem_vouchers
+from promolake.plans.published import step
 from promolake.session import join_path
 from promolake.sources.schemas import CLAIM_REQUESTS, REDEMPTION_REQUESTS, REDEMPTIONS, VOUCHERS
 from promolake.sources.tables import read_table
-from promolake.streaming.batches import (BATCH, committed, file_stream, read_batches, run_to_end,
+from promolake.streaming.batches import (BATCH, REQUEST_BYTES, committed, file_stream, read_batches, run_to_end,
                                          write_batch)
 
 ARRIVAL_ORDER = ("received_at", "request_id")
@@ -82,6 +85,7 @@ def redemption_batch_handler(spark: SparkSession, snapshot: str, state: str):
         vouchers = current_vouchers(spark, snapshot, state, batch_id)
         redemptions = current_redemptions(spark, snapshot, state, batch_id)
         result = redeem_vouchers(fresh, shops, vouchers, redemptions, seed=seed, order=ARRIVAL_ORDER)
+        result = replace(result, accepted=step(result.accepted, "accepted-scans"))
         new = result.new_redemptions().select(*REDEMPTIONS.fieldNames())
         write_batch(new, state, "new_redemptions", batch_id)
         write_batch(result.accepted.select(F.col("__vid").alias("voucher_id")), state, "voucher_flips",
@@ -106,7 +110,7 @@ def run_claim_stream(spark: SparkSession, snapshot: str, source: str, state: str
 def run_redemption_stream(spark: SparkSession, snapshot: str, source: str, state: str,
                           file_glob: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Apply shop scans as their files arrive; returns every committed redemption outcome."""
-    stream = file_stream(spark, source, REDEMPTION_REQUESTS, file_glob)
+    stream = file_stream(spark, source, REDEMPTION_REQUESTS, file_glob, REQUEST_BYTES)
     run_to_end(stream, redemption_batch_handler(spark, snapshot, state),
                join_path(state, "_redemptions_checkpoint"), trigger)
     return read_batches(spark, state, "redemption_outcomes", REDEMPTION_OUTCOMES).drop(BATCH)

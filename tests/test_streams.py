@@ -66,6 +66,13 @@ def test_claim_stream_equals_arrival_order_batch(spark, sf01, scratch):
     assert after.select("request_id").distinct().count() == len(got)
 
 
+def test_waiting_request_files_share_a_batch(spark, sf01, scratch):
+    source = split_feed(sf01, "redemption_requests", 5, os.path.join(scratch, "in"))
+    state = os.path.join(scratch, "state")
+    run_redemption_stream(spark, sf01, source, state)
+    assert read_batches(spark, state, "redemption_outcomes", REDEMPTION_OUTCOMES).select("batch_id").distinct().count() == 1
+
+
 def test_redemption_stream_equals_arrival_order_batch(spark, sf01, scratch):
     source = split_feed(sf01, "redemption_requests", 3, os.path.join(scratch, "in"))
     state = os.path.join(scratch, "state")
