@@ -64,6 +64,7 @@ def claim_batch_handler(spark: SparkSession, snapshot: str, state: str):
         fresh = batch.join(seen, "request_id", "left_anti")
         vouchers = current_vouchers(spark, snapshot, state, batch_id)
         result = claim_vouchers(fresh, campaigns, vouchers, seed=seed, order=ARRIVAL_ORDER)
+        result = replace(result, minted=step(result.minted, "minted-claims"))
         write_batch(result.new_vouchers().drop("source_request_id"), state, "new_vouchers", batch_id)
         write_batch(result.outcomes, state, "claim_outcomes", batch_id)
         batch.unpersist()
@@ -101,7 +102,7 @@ def redemption_batch_handler(spark: SparkSession, snapshot: str, state: str):
 def run_claim_stream(spark: SparkSession, snapshot: str, source: str, state: str,
                      file_glob: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Apply claims as their files arrive; returns every committed claim outcome."""
-    stream = file_stream(spark, source, CLAIM_REQUESTS, file_glob)
+    stream = file_stream(spark, source, CLAIM_REQUESTS, file_glob, REQUEST_BYTES)
     run_to_end(stream, claim_batch_handler(spark, snapshot, state), join_path(state, "_claims_checkpoint"),
                trigger)
     return read_batches(spark, state, "claim_outcomes", CLAIM_OUTCOMES).drop(BATCH)
