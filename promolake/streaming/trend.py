@@ -18,7 +18,7 @@ from promolake.functions.numbers import pct
 from promolake.functions.times import DEFAULT_AS_OF, as_datetime, ntz
 from promolake.session import join_path
 from promolake.sources.schemas import VOUCHERS
-from promolake.streaming.batches import BATCH, file_stream, read_batches, run_to_end, write_batch
+from promolake.streaming.batches import BATCH, REQUEST_BYTES, file_stream, read_batches, run_to_end, write_batch
 
 VERSIONS = T.StructType([T.StructField("id", T.LongType()), T.StructField("created_at", T.TimestampNTZType()),
                          T.StructField("redeemed", T.LongType())])
@@ -43,10 +43,10 @@ def day_state(spark: SparkSession, state: str, before: int | None = None) -> Dat
 
 def trend_batch_handler(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Within a batch the last row of an id is its newest version.
+        # Within a batch the last row of an id in the file that came last is its newest version.
         rows = batch.select("id", "created_at",
                             F.when(F.col("claim_status") == "redeemed", 1).otherwise(0).cast("long")
-                            .alias("redeemed"), F.monotonically_increasing_id().alias("__seq"))
+                            .alias("redeemed"), F.struct("arrived", F.monotonically_increasing_id().alias("row")).alias("__seq"))
         newest = rows.groupBy("id").agg(F.max_by("created_at", "__seq").alias("created_at"), F.max_by("redeemed", "__seq").alias("redeemed"))
         write_batch(newest, state, "voucher_versions", batch_id)
         versions = read_batches(spark, state, "voucher_versions", VERSIONS, batch_id + 1)
@@ -68,7 +68,8 @@ def trend_batch_handler(spark: SparkSession, state: str):
 
 def run_trend_stream(spark: SparkSession, source: str, state: str, file_glob: str | None = None,
                      trigger: dict | None = None) -> None:
-    stream = file_stream(spark, source, VOUCHERS, file_glob)
+    # Each batch looks up what it replaces among all stored versions, so waiting files share one.
+    stream = file_stream(spark, source, VOUCHERS, file_glob, REQUEST_BYTES).select("*", F.col("_metadata.file_modification_time").alias("arrived"))
     run_to_end(stream, trend_batch_handler(spark, state), join_path(state, "_trend_checkpoint"), trigger)
 
 
