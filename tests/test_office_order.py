@@ -6,10 +6,12 @@ import collections
 import json
 import random
 import re
+import threading
 from datetime import datetime, timedelta
 
 import pytest
 
+from promolake.operators import campaign_admin, staff_admin
 from promolake.plans.backoffice import apply_api_requests
 from promolake.sources.schemas import SNAPSHOT_SCHEMAS
 from promolake.sources.tables import Tables
@@ -180,3 +182,18 @@ def test_calls_equal_one_at_a_time(spark, seed):
     assert sorted(map(repr, ([s[f] for f in fields] for s in done.tables.shops.collect()))) == sorted(repr([s[f] for f in fields]) for s in office.shops.values())
     assert {c.campaign_id: c.status for c in done.tables.campaigns.collect()} == office.campaigns
     assert collections.Counter((e.action, e.user_id) for e in done.tables.activity_logs.collect()) == collections.Counter(e[:2] for e in office.events)
+
+
+def test_calls_on_campaigns_and_users_are_handled_at_the_same_time(spark, monkeypatch):
+    meet = threading.Barrier(2, timeout=120)  # breaks if either handler waits for the other to end
+    for module, name in ((campaign_admin, "create_campaigns"), (staff_admin, "create_staff")):
+        handler = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, handler=handler: (meet.wait(), handler(*args))[1])
+    staff, shops, campaigns, _ = busy_day(1, 0)
+    bodies = {"users.create": {"username": "new", "role": "digital_content_specialist"},
+              "campaigns.create": {"campaign_id": "new", "campaign_name": "x", "start_date": "2024-01-01", "end_date": "2025-01-01"}}
+    calls = [{"request_id": i, "ts": datetime(2024, 1, 1), "route": route, "actor_id": 1, "body": json.dumps(body)} for i, (route, body) in enumerate(bodies.items())]
+    stored = {"staff": staff, "shops": shops, "campaigns": campaigns}
+    tables = Tables(**{name: table(spark, name, *stored.get(name, [])) for name in SNAPSHOT_SCHEMAS})
+    done = apply_api_requests(table(spark, "api_requests", *calls), tables)
+    assert [r.outcome for r in done.outcomes.collect()] == ["created", "created"]
